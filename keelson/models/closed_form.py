@@ -60,13 +60,21 @@ def _two_class_output(s0: Column, s1: Column) -> tuple[Column, Column]:
     return prob, (s1 > s0).cast("int")
 
 
-def lda_scores(train: DataFrame, features: list[str], label: str = "Survived"):
+def _ridged(cov: np.ndarray, ridge: float) -> np.ndarray:
+    """Covariance plus ``ridge`` times its mean variance on the diagonal
+    (0 keeps the plain estimate); makes collinear features usable."""
+    if ridge <= 0:
+        return cov
+    return cov + ridge * (np.trace(cov) / len(cov)) * np.eye(len(cov))
+
+
+def lda_scores(train: DataFrame, features: list[str], label: str = "Survived", ridge: float = 0.0):
     """Shared-covariance Gaussian classes; returns (prob, pred) Columns."""
     m = moments(train, features, label)
     if set(m) != {0, 1}:
         raise ValueError("both classes must be present to fit a discriminant")
     n = sum(v[0] for v in m.values())
-    pooled = (m[0][2] + m[1][2]) / (n - 2)
+    pooled = _ridged((m[0][2] + m[1][2]) / (n - 2), ridge)
     if np.linalg.matrix_rank(pooled) < len(features):
         raise ValueError("pooled covariance is singular")
     inv = np.linalg.inv(pooled)
@@ -78,7 +86,7 @@ def lda_scores(train: DataFrame, features: list[str], label: str = "Survived"):
     return _two_class_output(scores[0], scores[1])
 
 
-def qda_scores(train: DataFrame, features: list[str], label: str = "Survived"):
+def qda_scores(train: DataFrame, features: list[str], label: str = "Survived", ridge: float = 0.0):
     """Per-class covariance Gaussian classes; returns (prob, pred) Columns."""
     m = moments(train, features, label)
     if set(m) != {0, 1}:
@@ -89,7 +97,7 @@ def qda_scores(train: DataFrame, features: list[str], label: str = "Survived"):
         nc, mc, sc = m[c]
         if nc < 2:
             raise ValueError("each class needs at least two rows")
-        cov = sc / (nc - 1)
+        cov = _ridged(sc / (nc - 1), ridge)
         if np.linalg.matrix_rank(cov) < len(features):
             raise ValueError(f"covariance of class {c} is singular")
         sign, logdet = np.linalg.slogdet(cov)

@@ -35,8 +35,8 @@ def attach_group_stats(rows: DataFrame, stats: DataFrame, keys: list[str], weigh
     ``weight`` is the column of ``stats`` holding how many of ``rows`` carry
     the key.  Rows with a null key get null statistics.
     """
-    total = stats.select(F.sum(weight)).scalar()
-    is_heavy = F.col(weight) >= total * F.lit(heavy_share)
+    total = stats.select(F.sum(weight)).first()[0] or 0
+    is_heavy = F.col(weight) >= F.lit(total * heavy_share)
     heavy = stats.where(is_heavy).withColumn("__hot", F.lit(True))
     light = stats.where(~is_heavy)
     stat_cols = [c for c in stats.columns if c not in keys]

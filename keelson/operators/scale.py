@@ -1,7 +1,8 @@
 """Standard and min-max scaling with statistics fitted on a chosen row set.
 
-The statistics are one aggregate row, applied to every row as a single scalar
-subquery (a struct); a constant column maps to 0 and null stays null.
+Fitting runs one aggregate and brings back its single row (a few numbers per
+column); applying it is column arithmetic with those values as literals.  A
+constant column maps to 0 and null stays null.
 """
 
 from __future__ import annotations
@@ -10,19 +11,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fitted_row(stats: DataFrame) -> Column:
-    """A one-row aggregate as a struct-valued scalar subquery."""
-    return stats.select(F.struct(*stats.columns).alias("s")).scalar()
+class Fitted:
+    """Values of a one-row aggregate, handed out as typed literal Columns."""
 
+    def __init__(self, stats: DataFrame):
+        row = stats.first()
+        self.types = {f.name: f.dataType for f in stats.schema.fields}
+        self.values = row.asDict() if row is not None else {c: None for c in self.types}
 
-def standard_stats(fit: DataFrame, cols: list[str]) -> Column:
+    def __getitem__(self, name: str) -> Column:
+        return literal(self.values[name], self.types[name])
+
+    def value(self, name: str):
+        return self.values[name]
+
+
+def literal(value, data_type) -> Column:
+    """A literal of the given type; lists become array literals."""
+    if value is None:
+        return F.lit(None).cast(data_type)
+    if isinstance(value, (list, tuple)):
+        return F.array(*[F.lit(v) for v in value]).cast(data_type) if value else F.array().cast(data_type)
+    return F.lit(value).cast(data_type)
+
+
+def fitted_row(stats: DataFrame) -> Fitted:
+    """Fit: evaluate a one-row aggregate once and keep its values."""
+    return Fitted(stats)
+
+
+def fitted_value(stats: DataFrame) -> Column:
+    """The single value of a one-row, one-column aggregate, as a literal."""
+    return fitted_row(stats)[stats.columns[0]]
+
+
+def standard_stats(fit: DataFrame, cols: list[str]) -> Fitted:
     aggs = []
     for c in cols:
         aggs += [F.avg(c).alias(f"{c}__mu"), F.stddev_pop(c).alias(f"{c}__sd")]
     return fitted_row(fit.agg(*aggs))
 
 
-def standardized(c: str, s: Column) -> Column:
+def standardized(c: str, s: Fitted) -> Column:
     mu, sd = s[f"{c}__mu"], s[f"{c}__sd"]
     return F.when(sd == 0, F.when(F.col(c).isNotNull(), F.lit(0.0))).otherwise((F.col(c) - mu) / sd)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions import codes, text
 from keelson.operators import binning, encode, scale
-from keelson.operators.scale import fitted_row
+from keelson.operators.scale import fitted_row, fitted_value
 from keelson.plans.sql import PASSENGERS_CTE, TITLE
 from keelson.sources.manifests import all_passengers
 
@@ -136,10 +136,10 @@ FROM v WHERE train_count > 0 AND test_count > 0
 """
 
 
-def one_hot_shared(df: DataFrame, vocab_rows: list[tuple[str, str, str]]) -> DataFrame:
+def one_hot_shared(df: DataFrame, vocab_rows: list[tuple[str, str, str]], columns=None) -> DataFrame:
     """Flags for a collected shared vocabulary (column, level, flag); the
     vocabulary is bounded by the categorical levels, not by the rows."""
-    exprs = dict(level_columns())
+    exprs = dict(columns or level_columns())
     taken = {c.lower() for c in df.columns}
     out = {}
     for column, level, flag in vocab_rows:
@@ -237,7 +237,7 @@ def fare_quantile_bins(spark: SparkSession, data_dir: str, q: int = 4) -> DataFr
     """Equal-frequency fare bins with edges fitted on training fares."""
     df = all_passengers(spark, data_dir)
     probs = [i / q for i in range(q)] + [1.0]
-    edges = binning.quantile_edges(df.where(_train()), "Fare", probs).select("edges").scalar()
+    edges = fitted_value(binning.quantile_edges(df.where(_train()), "Fare", probs))
     df = df.withColumn("__edges", edges)
     idx = binning.bin_index(F.col("Fare"), F.col("__edges"), len(probs))
     df = df.withColumn("fare_bin", idx)
@@ -262,7 +262,7 @@ SELECT PassengerId, split, Fare, fare_bin, edges[fare_bin + 1] AS lo, edges[fare
 def age_equal_width_bins(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """k equal-width age bins spanning the training age range."""
     df = all_passengers(spark, data_dir)
-    edges = binning.equal_width_edges(df.where(_train()), "Age", k).select("edges").scalar()
+    edges = fitted_value(binning.equal_width_edges(df.where(_train()), "Age", k))
     idx = binning.bin_index(F.col("Age"), edges, k + 1)
     return df.select("PassengerId", "split", "Age", idx.alias("age_bin"))
 

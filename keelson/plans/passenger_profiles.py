@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions import text
 from keelson.operators import binning, folds, groups, profile
-from keelson.operators.scale import fitted_row
+from keelson.operators.scale import fitted_row, fitted_value
 from keelson.plans.passenger_encoding import ORDINAL_FEATURES, ordinal_table
 from keelson.plans.sql import PASSENGERS_CTE, SURNAME, TITLE
 from keelson.sources.manifests import all_passengers, read_table, test_passengers, train_passengers
@@ -206,7 +206,7 @@ def _fare_quintiles(df: DataFrame):
     bins = edges_df.select(F.posexplode(F.slice("edges", 1, F.greatest(F.size("edges") - 1, F.lit(1))))
                            .alias("bin", "lo"), "edges") \
         .select(F.col("bin").cast("int"), "lo", F.get(F.col("edges"), F.col("bin") + 1).alias("hi"))
-    idx = binning.bin_index(F.col("Fare"), edges_df.select("edges").scalar(), len(probs))
+    idx = binning.bin_index(F.col("Fare"), fitted_value(edges_df), len(probs))
     return bins, df.where(F.col("Fare").isNotNull()).withColumn("bin", idx)
 
 
