@@ -27,9 +27,7 @@ ORDINAL_FEATURES = ["Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked"
                     "Ticket_Lett", "Ticket_Len", "Cabin_Lett", "FamilySize", "IsAlone"]
 
 
-def ordinal_table(passengers: DataFrame) -> DataFrame:
-    """All-numeric model table: recoded sex and port, mean-filled age, fare and
-    port code, salutation, ticket and deck codes, family size, alone flag."""
+def _ordinal_codes(passengers: DataFrame) -> DataFrame:
     df = passengers.withColumns({
         "Sex": codes.sex_code("Sex"),
         "Embarked": codes.port_code("Embarked").cast("double"),
@@ -39,12 +37,31 @@ def ordinal_table(passengers: DataFrame) -> DataFrame:
         "Cabin_Lett": codes.deck_code("Cabin"),
         "FamilySize": F.col("SibSp") + F.col("Parch") + F.lit(1),
     })
-    df = df.withColumn("IsAlone", (F.col("FamilySize") == 1).cast("int"))
-    s = fitted_row(df.where(_train()).agg(*[F.avg(c).alias(c) for c in ["Age", "Fare", "Embarked"]]))
-    df = df.withColumns({c: F.coalesce(F.col(c), s[c]) for c in ["Age", "Fare", "Embarked"]})
+    return df.withColumn("IsAlone", (F.col("FamilySize") == 1).cast("int"))
+
+
+def fit_ordinal(train: DataFrame):
+    """Training means of age, fare and port code (the ordinal fills)."""
+    return fitted_row(_ordinal_codes(train).agg(*[F.avg(c).alias(c) for c in ["Age", "Fare", "Embarked"]]))
+
+
+def apply_ordinal(passengers: DataFrame, fitted) -> DataFrame:
+    """The ordinal columns of any passenger rows, with fitted fills."""
+    df = _ordinal_codes(passengers)
+    df = df.withColumns({c: F.coalesce(F.col(c), fitted[c]) for c in ["Age", "Fare", "Embarked"]})
+    if "Survived" not in df.columns:
+        df = df.withColumn("Survived", F.lit(None).cast("int"))
+    if "split" not in df.columns:
+        df = df.withColumn("split", F.lit(None).cast("string"))
     return df.select("PassengerId", "split", "Survived", *ORDINAL_FEATURES)
 
 
+def ordinal_table(passengers: DataFrame) -> DataFrame:
+    """All-numeric model table: recoded sex and port, mean-filled age, fare and
+    port code, salutation, ticket and deck codes, family size, alone flag."""
+    return apply_ordinal(passengers, fit_ordinal(passengers.where(_train())))
+
+
 def features_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordinal model table for every distinct passenger."""
     return ordinal_table(all_passengers(spark, data_dir))
