@@ -48,7 +48,7 @@ def test_knn_matches_brute_force(spark, sf_dir, sf_con):
     xs, ids, y = xs[order], ids[order], y[order]
     want = {}
     for start in range(0, len(ts), 500):
-        d = ((ts[start:start + 500, None, :] - xs[None, :, :]) ** 2).sum(-1)
+        d = np.round(((ts[start:start + 500, None, :] - xs[None, :, :]) ** 2).sum(-1), 9)
         nn = np.argsort(d, axis=1, kind="stable")[:, :5]
         votes = y[nn].sum(1)
         for pid, v in zip(te.PassengerId.to_numpy()[start:start + 500], votes):
@@ -56,7 +56,7 @@ def test_knn_matches_brute_force(spark, sf_dir, sf_con):
     got = {r.PassengerId: r.votes for r in pfit.knn_classify(spark, sf_dir).collect()}
     mismatch = sum(got[k] != v for k, v in want.items())
     # float rounding may reorder exact distance ties between distinct vectors
-    assert mismatch <= len(want) * 0.002, mismatch
+    assert mismatch <= len(want) * 0.001, mismatch
 
 
 def test_tree_rules_laws(spark, sf_dir):
