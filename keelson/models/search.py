@@ -23,7 +23,7 @@ from keelson.models import learners
 # Depth of the search forests: the grid fixes no depth, and a bounded one
 # keeps hundreds of fits tractable.
 GRID_DEPTH = 8
-PARALLEL = 4
+PARALLEL = 8
 
 
 def _vec(df: DataFrame, features: list[str]) -> DataFrame:

@@ -41,7 +41,7 @@ MEMBER_SCORES_SCHEMA = T.StructType([
     T.StructField("predicted", T.IntegerType()),
 ])
 FOREST_GRID_SCHEMA = T.StructType([
-    T.StructField("candidate_id", T.IntegerType()),
+    T.StructField("candidate_id", T.LongType()),
     T.StructField("criterion", T.StringType()),
     T.StructField("min_samples_leaf", T.IntegerType()),
     T.StructField("min_samples_split", T.IntegerType()),
