@@ -40,21 +40,31 @@ def settings(grid: list[dict]) -> dict[tuple, list[int]]:
     return {k: sorted(v) for k, v in out.items()}
 
 
-def chunked_forest_accuracy(part: DataFrame, held: DataFrame, features: list[str], criterion: str,
-                            min_inst: int, sizes: list[int], depth: int, seed: int) -> dict[int, float]:
-    """Held-out accuracy of the forest of each size, grown in chunks."""
+def chunked_forest_probabilities(part: DataFrame, held: DataFrame, features: list[str], criterion: str,
+                                 min_inst: int, sizes: list[int], depth: int, seed: int,
+                                 max_features: str = "sqrt") -> tuple[DataFrame, DataFrame]:
+    """Held-out rows with ``__prob{j}``, the class-1 probability of the forest
+    of ``sizes[j]`` trees, grown in chunks; also the cached training vectors,
+    which the caller unpersists once the probabilities are used."""
     chunks = [b - a for a, b in zip([0] + sizes[:-1], sizes)]
     tr, te = _vec(part, features).cache(), _vec(held, features)
     for i, size in enumerate(chunks):
-        est = learners.forest(size, criterion, min_inst, 2, "sqrt", depth, seed=seed + 7919 * i)
+        est = learners.forest(size, criterion, min_inst, 2, max_features, depth, seed=seed + 7919 * i)
         model = est.fit(tr)
         model.setProbabilityCol(f"__p{i}").setRawPredictionCol(f"__r{i}").setPredictionCol(f"__y{i}")
         te = model.transform(te).withColumn(f"__w{i}", learners.class1_probability(f"__p{i}") * size) \
             .drop(f"__p{i}", f"__r{i}", f"__y{i}")
-    aggs = []
-    for j, n in enumerate(sizes):
-        prob = sum((F.col(f"__w{i}") for i in range(j + 1)), F.lit(0.0)) / F.lit(float(n))
-        aggs.append(F.avg(((prob > 0.5).cast("double") == F.col("label")).cast("double")).alias(f"a{j}"))
+    probs = {f"__prob{j}": sum((F.col(f"__w{i}") for i in range(j + 1)), F.lit(0.0)) / F.lit(float(n))
+             for j, n in enumerate(sizes)}
+    return te.withColumns(probs).drop(*[f"__w{i}" for i in range(len(chunks))]), tr
+
+
+def chunked_forest_accuracy(part: DataFrame, held: DataFrame, features: list[str], criterion: str,
+                            min_inst: int, sizes: list[int], depth: int, seed: int) -> dict[int, float]:
+    """Held-out accuracy of the forest of each size, grown in chunks."""
+    te, tr = chunked_forest_probabilities(part, held, features, criterion, min_inst, sizes, depth, seed)
+    aggs = [F.avg(((F.col(f"__prob{j}") > 0.5).cast("double") == F.col("label")).cast("double")).alias(f"a{j}")
+            for j in range(len(sizes))]
     row = te.agg(*aggs).first()
     tr.unpersist()
     return {n: row[f"a{j}"] for j, n in enumerate(sizes)}

@@ -1,11 +1,17 @@
-"""Forest searches: the grid, nested cross-validation and feature subsets."""
+"""Forest searches: the grid, nested cross-validation, feature subsets and a
+random search of the forest + logistic soft vote."""
 
 from __future__ import annotations
 
+import itertools
+import random
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from keelson.models import search
+from keelson.models import learners, search
 from keelson.models.validation import with_folds
 from keelson.plans.passenger_ensembles import frames, fold_accuracy
 from keelson.plans.passenger_encoding import ORDINAL_FEATURES
@@ -91,3 +97,110 @@ def feature_set_comparison(spark: SparkSession, data_dir: str, subsets: dict | N
         rows.append((name, sorted(cols), int(best["candidate_id"]), ten["mean_accuracy"], ten["std_accuracy"]))
     return spark.createDataFrame(rows, "subset string, features array<string>, best_candidate bigint, "
                                        "mean_accuracy double, std_accuracy double")
+
+
+# -- random search -------------------------------------------------------------
+
+# The parameter space of the soft-voting forest + logistic ensemble: forest
+# sizes, features per split, minimum samples to split, depths, and ten
+# log-spaced inverse penalties from 1 to 10,000.
+RANDOM_SPACE = {
+    "rf_trees": [5, 10, 50, 100, 300],
+    "rf_features": [3, 5, 10, 15, 20],
+    "rf_min_split": [3, 5, 10, 20],
+    "rf_depth": [3, 5, 10, 20],
+    "lr_c": [10.0 ** (4 * i / 9) for i in range(10)],
+}
+RANDOM_COLUMNS = list(RANDOM_SPACE)
+
+
+def draw_combinations(space: dict[str, list], n_draws: int, seed: int) -> list[dict]:
+    """``n_draws`` distinct points of the space, drawn without replacement."""
+    points = list(itertools.product(*space.values()))
+    picked = random.Random(seed).sample(range(len(points)), min(n_draws, len(points)))
+    return [{"draw": d + 1, **dict(zip(space, points[i]))} for d, i in enumerate(picked)]
+
+
+def random_search(spark: SparkSession, data_dir: str, n_draws: int = 100, k: int = 5, seed: int = 1,
+                  parallel: int = search.PARALLEL) -> DataFrame:
+    """Score ``n_draws`` random settings of the forest + logistic soft vote by
+    k-fold stratified accuracy and rank them.
+
+    Fits are shared between draws: one logistic fit per (penalty, fold), and
+    per (features, split, depth, fold) one forest grown in seeded chunks that
+    yields every drawn forest size.  Each fit writes its held-out class-1
+    probabilities as a table in the checkpoint folder; the draws are then
+    scored together by joining those tables, so no probabilities pass through
+    the driver."""
+    draws = draw_combinations(RANDOM_SPACE, n_draws, seed)
+    n_features = len(ORDINAL_FEATURES)
+    tr, _ = frames(spark, data_dir)
+    folded = with_folds(tr, k).select("PassengerId", "Survived", "fold", *ORDINAL_FEATURES).cache()
+    n_rows = folded.groupBy("fold").count().collect()
+    fold_rows = {r["fold"]: r["count"] for r in n_rows}
+    total = sum(fold_rows.values())
+    base = scratch_path(spark, "random-search")
+
+    settings: dict[tuple, set] = {}
+    for d in draws:
+        key = (min(d["rf_features"], n_features), learners.min_instances(1, d["rf_min_split"]), d["rf_depth"])
+        settings.setdefault(key, set()).add(d["rf_trees"])
+    c_index = {c: i for i, c in enumerate(sorted({d["lr_c"] for d in draws}))}
+
+    def forest_task(task):
+        (feats, min_inst, depth), f, i = task
+        sizes = sorted(settings[(feats, min_inst, depth)])
+        held = folded.where(F.col("fold") == f)
+        te, cached = search.chunked_forest_probabilities(
+            folded.where(F.col("fold") != f), held, ORDINAL_FEATURES, "gini", min_inst, sizes, depth,
+            seed, max_features=str(feats))
+        pairs = F.array(*[F.struct(F.lit(n).alias("rf_trees"), F.col(f"__prob{j}").alias("p_rf"))
+                          for j, n in enumerate(sizes)])
+        te.select("PassengerId", "fold", "Survived", F.inline(pairs)).withColumns({
+            "rf_used_features": F.lit(feats), "rf_min_inst": F.lit(min_inst), "rf_depth": F.lit(depth)}) \
+            .write.parquet(f"{base}/forest/{i}")
+        cached.unpersist()
+
+    def logistic_task(f):
+        part = search._vec(folded.where(F.col("fold") != f), ORDINAL_FEATURES).cache()
+        held = search._vec(folded.where(F.col("fold") == f), ORDINAL_FEATURES)
+        parts = []
+        for c, ci in c_index.items():
+            model = learners.logistic(total - fold_rows.get(f, 0), c=c).fit(part)
+            parts.append(model.transform(held).select(
+                "PassengerId", "fold", F.lit(ci).alias("c_index"),
+                learners.class1_probability().alias("p_lr")))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        out.write.parquet(f"{base}/logistic/{f}")
+        part.unpersist()
+
+    folds = sorted(fold_rows)
+    tasks = [(key, f, i) for i, (key, f) in enumerate((key, f) for key in settings for f in folds)]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(logistic_task, folds))
+        list(pool.map(forest_task, tasks))
+    folded.unpersist()
+
+    draw_schema = StructType([StructField("draw", IntegerType()), StructField("rf_trees", IntegerType()),
+                              StructField("rf_features", IntegerType()), StructField("rf_min_split", IntegerType()),
+                              StructField("rf_depth", IntegerType()), StructField("lr_c", DoubleType()),
+                              StructField("rf_used_features", IntegerType()),
+                              StructField("rf_min_inst", IntegerType()), StructField("c_index", IntegerType())])
+    draw_df = spark.createDataFrame(
+        [(d["draw"], d["rf_trees"], d["rf_features"], d["rf_min_split"], d["rf_depth"], float(d["lr_c"]),
+          min(d["rf_features"], n_features), learners.min_instances(1, d["rf_min_split"]), c_index[d["lr_c"]])
+         for d in draws], draw_schema)
+    forest_probs = spark.read.parquet(f"{base}/forest/*")
+    logistic_probs = spark.read.parquet(f"{base}/logistic/*")
+    # The draw table has n_draws rows (100 by default): a bounded broadcast.
+    per_draw = forest_probs.join(F.broadcast(draw_df.drop("rf_features", "rf_min_split", "lr_c")),
+                                 ["rf_used_features", "rf_min_inst", "rf_depth", "rf_trees"]) \
+        .join(logistic_probs, ["PassengerId", "fold", "c_index"])
+    vote = (((F.col("p_rf") + F.col("p_lr")) / 2 > 0.5).cast("int") == F.col("Survived")).cast("double")
+    fold_acc = per_draw.groupBy("draw", "fold").agg(F.avg(vote).alias("accuracy"))
+    mean_acc = fold_acc.groupBy("draw").agg(F.avg("accuracy").alias("mean_accuracy"))
+    rank = F.row_number().over(Window.orderBy(F.desc("mean_accuracy"), F.asc("draw")))
+    return draw_df.join(mean_acc, "draw").withColumn("rank", rank.cast("int")) \
+        .select("draw", *RANDOM_COLUMNS, "mean_accuracy", "rank")
