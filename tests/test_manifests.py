@@ -29,24 +29,37 @@ def test_load_manifests(spark, data_dir, con):
     assert spark.read.parquet(f"{out}/quarantine").count() == 0
 
 
-def _split_feeds(spark, src, dst):
-    """Copies each feed into several files so the stream sees several batches."""
+def _write_slices(src, dst, parts, first, last):
+    """Copies slices ``first..last-1`` of each feed, cut into ``parts`` runs of
+    consecutive rows, as files whose modification times follow the row order,
+    so the stream sees the feed in its arrival order over several batches."""
+    import os
+
+    import pyarrow.parquet as pq
+
     for name in ["passenger_train", "passenger_test"]:
-        df = spark.read.parquet(f"{src}/{name}.parquet")
-        df.repartition(4, "PassengerId").write.parquet(f"{dst}/{name}.parquet")
+        table = pq.read_table(f"{src}/{name}.parquet")
+        os.makedirs(f"{dst}/{name}.parquet", exist_ok=True)
+        step = -(-table.num_rows // parts)
+        for i in range(first, last):
+            path = f"{dst}/{name}.parquet/part-{i:03d}.parquet"
+            pq.write_table(table.slice(i * step, step), path)
+            os.utime(path, (1_000_000 + i, 1_000_000 + i))
 
 
 def test_stream_ingest_survives_restart(spark, sf_dir):
     src = tempfile.mkdtemp(prefix="feeds-", dir="/tmp")
-    _split_feeds(spark, sf_dir, src)
     out = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    _write_slices(sf_dir, src, 4, 0, 2)
     first = sm.ingest_manifests(spark, src, out, max_files=1)
     n1 = first.count()
+    _write_slices(sf_dir, src, 4, 2, 4)
     again = sm.ingest_manifests(spark, src, out, max_files=1)
     batch = load_manifests(spark, sf_dir, tempfile.mkdtemp(prefix="manifests-", dir="/tmp"))
-    assert again.count() == n1 == batch.count()
-    assert again.select("PassengerId").distinct().count() == n1
+    assert 0 < n1 < again.count() == batch.count()
+    assert again.select("PassengerId").distinct().count() == again.count()
     assert again.exceptAll(batch).count() == 0
+    assert sm.ingest_manifests(spark, src, out, max_files=1).count() == batch.count()
 
 
 def test_stream_rates_and_scoring(spark, sf_dir, con_cache):
