@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.operators.groups import null_safe_join
+
 
 def unpivot(df: DataFrame, keep: list[str], columns: list[tuple[str, Column]],
             name: str = "column", value: str = "value") -> DataFrame:
@@ -46,15 +48,63 @@ def correlation_long(df: DataFrame, cols: list[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                    buckets: int = 64) -> DataFrame:
+    """Exact quantiles of ``value`` per group over its non-null values, with
+    the linear interpolation of Spark's ``percentile``: at position
+    (n - 1) * p between the values ranked floor and ceil of it.
+
+    No group's values meet in one task.  Values are first counted per
+    (group, value).  Approximate per-group edges cut each group's range into
+    ``buckets`` ranges; range counts and a window over at most ``buckets``
+    rows per group give each range's first rank.  Only the ranges holding a
+    wanted rank are then ordered, each range in its own window partition, so
+    a group with a third of all rows is still spread over many tasks.
+    Returns keys, ``n`` and one column per entry of ``probs``."""
+    if not keys:
+        whole = exact_quantiles(df.withColumn("__all", F.lit(0)), ["__all"], value, probs, buckets)
+        return whole.drop("__all")
+    v = F.col(value).cast("double")
+    src = df.select(*keys, v.alias("__v")).where(F.col("__v").isNotNull())
+    counts = src.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    edges = src.groupBy(*keys).agg(F.percentile_approx("__v", cuts, 10000).alias("__e"))
+    binned = null_safe_join(counts, edges, keys, "inner") \
+        .withColumn("__b", F.size(F.filter("__e", lambda e: e < F.col("__v")))).drop("__e")
+    ranges = binned.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
+    by_group = Window.partitionBy(*keys).orderBy("__b")
+    ranges = ranges.withColumn("__start", F.sum("__bc").over(by_group)
+                               - F.col("__bc"))
+    totals = ranges.groupBy(*keys).agg(F.sum("__bc").alias("n"))
+    wanted = totals.select(*keys, "n", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("__q"), ((F.col("n") - 1) * F.lit(float(p))).alias("__pos"))
+        for name, p in probs.items()])))
+    ends = wanted.select(*keys, "__q", "__pos", F.explode(F.array_distinct(F.array(
+        F.floor("__pos"), F.ceil("__pos")))).alias("__r"))
+    placed = null_safe_join(ends, ranges, keys, "inner") \
+        .where((F.col("__r") >= F.col("__start")) & (F.col("__r") < F.col("__start") + F.col("__bc"))) \
+        .select(*keys, "__b", "__start", "__q", "__pos", "__r")
+    needed = null_safe_join(binned, placed.select(*keys, "__b").distinct(), keys + ["__b"], "inner")
+    ordered = needed.withColumn("__cum", F.sum("__c").over(Window.partitionBy(*keys, "__b").orderBy("__v")))
+    hits = null_safe_join(ordered, placed, keys + ["__b"], "inner").where(
+        (F.col("__r") >= F.col("__start") + F.col("__cum") - F.col("__c"))
+        & (F.col("__r") < F.col("__start") + F.col("__cum")))
+    lo, hi = F.floor("__pos"), F.ceil("__pos")
+    at = hits.groupBy(*keys, "__q", "__pos").agg(
+        F.max(F.when(F.col("__r") == lo, F.col("__v"))).alias("__lo"),
+        F.max(F.when(F.col("__r") == hi, F.col("__v"))).alias("__hi"))
+    q = F.when(lo == hi, F.col("__lo")).otherwise(
+        (hi - F.col("__pos")) * F.col("__lo") + (F.col("__pos") - lo) * F.col("__hi"))
+    wide = at.groupBy(*keys).pivot("__q", list(probs)).agg(F.first(q))
+    return null_safe_join(totals, wide, keys, "inner").select(*keys, "n", *probs)
+
+
 def box_summary(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group over non-null values: n, quartiles (interpolated), IQR, the
     whiskers at 1.5 IQR (most extreme values inside) and outlier count."""
     src = df.where(F.col(value).isNotNull())
-    q = src.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"))
-    q = q.select(*keys, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                 F.col("__q")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = exact_quantiles(src, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}) \
+        .withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     v = F.col(value)

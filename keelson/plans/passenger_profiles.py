@@ -61,10 +61,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     long = profile.unpivot(df, ["split"], [(c, F.col(c).cast("double")) for c in PROFILE_COLUMNS])
     long = long.where(~((F.col("column") == "Survived") & ~_train()))
     v = F.col("value")
-    return long.groupBy("split", "column").agg(
+    stats = long.groupBy("split", "column").agg(
         F.count(F.lit(1)).alias("rows"), F.count(v).alias("non_null"), F.avg(v).alias("mean"),
-        F.median(v).alias("median"), F.min(v).alias("min"), F.max(v).alias("max"),
-        F.stddev_pop(v).alias("std_pop"))
+        F.min(v).alias("min"), F.max(v).alias("max"), F.stddev_pop(v).alias("std_pop"))
+    medians = profile.exact_quantiles(long, ["split", "column"], "value", {"median": 0.5}).drop("n")
+    return stats.join(medians, ["split", "column"], "left").select(
+        "split", "column", "rows", "non_null", "mean", "median", "min", "max", "std_pop")
 
 
 COLUMN_PROFILE_SQL = f"""
