@@ -51,7 +51,8 @@ def dropped_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     per_document = ordered.groupBy("key", "doc").agg(F.min("pos").alias("pos"))
     common = (per_document.groupBy("key")
               .agg(F.count("*").alias("documents"), F.min(F.struct("doc", "pos")).alias("first"))
-              .where(F.col("documents") >= min_documents))
+              .where(F.col("documents") >= min_documents)
+              .checkpoint())  # so that both sides of the join are plain shuffles, whose hot keys Spark can split
     lost = lines.join(common, "key")
     if keep_first:
         lost = lost.where(F.struct("doc", "pos") != F.col("first"))
