@@ -9,9 +9,10 @@
 3. Banding: texts that agree on all registers of a band share a bucket.
 4. Verification: the exact Jaccard similarity of the shingle sets decides.  A
    bucket is not compared pair by pair.  Its most central member (the one that
-   shares most buckets with others) is compared with all others; what remains
-   in another class gets further pivots, until no two classes of a bucket are
-   left uncompared.
+   shares most buckets with others) is compared with all others, and what stays
+   outside its class gets the next pivot.  This goes on until a pass over all
+   buckets finds no further link, so work grows with the members of a bucket
+   and not with their pairs.
 
 Null texts and texts without words are duplicates of nothing.  A text shorter
 than a shingle is one shingle.  A document's class is named by the smallest id
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.text_bytes import BASE, find_words, mix, prefix_hashes, span_hashes, text_slices, window_hashes
@@ -35,7 +36,6 @@ from keelson.session import checkpoint_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 30, 6  # misses one pair in 9,000 at a similarity of 0.8
-PIVOT_GROWTH = 4
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
@@ -137,6 +137,13 @@ def _similar(least: float):
     return run
 
 
+def _with_classes(rows: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """``rows`` with the class of their document; an unlinked document is its own class."""
+    if classes is None:
+        return rows.withColumn("class", F.col("doc"))
+    return rows.join(classes, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
+
+
 def duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
                       similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """One row per document: its id and ``class_id``, the smallest id among its near copies."""
@@ -157,36 +164,30 @@ def duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: str =
     sets = with_text_columns(texts.join(members.select("doc").distinct(), "doc"), ["body"], "shingles binary",
                              _sets(size), drop=["body"]).dropDuplicates(["doc"]).checkpoint()
 
-    links = None
-    left, pivots = members.withColumn("class", F.col("doc")), 1
+    left, classes = members.withColumn("class", F.col("doc")), None
     while True:
-        # the most central members of each bucket that no earlier pivot has reached
-        chosen = (left.select("bucket", F.struct((-F.col("weight")).alias("w"), "doc", "class").alias("p"))
-                  .withColumn("k", F.row_number().over(Window.partitionBy("bucket").orderBy("p")))
-                  .where(F.col("k") <= pivots)
-                  .select("bucket", F.col("p.doc").alias("pivot"), F.col("p.class").alias("pivot_class")).checkpoint())
-        everyone = members.join(links, "doc", "left").select(
-            "bucket", "doc", F.coalesce("class", "doc").alias("class")) if links else left
-        pairs = (everyone.join(chosen, "bucket").where("class <> pivot_class")
+        # the most central member of each bucket that no earlier pivot of the bucket has reached
+        pivots = left.groupBy("bucket").agg(F.min(F.struct(-F.col("weight"), "doc", "class")).alias("p")).select(
+            "bucket", F.col("p.doc").alias("pivot"), F.col("p.class").alias("pivot_class")).checkpoint()
+        pairs = (_with_classes(members, classes).join(pivots, "bucket").where("class <> pivot_class")
                  .select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct())
-        found = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
+        links = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
                  .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b")
-                 .select("a", "b", "x", "y").mapInArrow(_similar(similarity), "a long, b long"))
-        if links:
-            found = found.union(links.select("doc", "class"))
-        links = (connected_components(found, "a", "b").select(F.col("node").alias("doc"), F.col("component").alias("class"))
-                 .checkpoint())
-        # a class that held a pivot of the bucket has been compared there only through that pivot
-        reached = chosen.join(links.withColumnRenamed("doc", "pivot"), "pivot", "left").select(
-            "bucket", F.coalesce("class", "pivot").alias("class")).distinct()
-        left = (left.drop("class").join(links, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
-                .join(reached, ["bucket", "class"], "left_anti").select("bucket", "doc", "weight", "class").checkpoint())
-        if left.isEmpty():
+                 .select("a", "b", "x", "y").mapInArrow(_similar(similarity), "a long, b long").checkpoint())
+        if links.isEmpty():
             break
-        pivots *= PIVOT_GROWTH
-
-    named = firsts.join(links, "doc", "left").select("one", "two", F.coalesce("class", "doc").alias("class"))
-    copies = filled.select("doc", "one", "two").join(named, ["one", "two"]).select("doc", "class")
+        if classes is not None:
+            links = links.union(classes.select("doc", "class"))
+        classes = (connected_components(links, "a", "b")
+                   .select(F.col("node").alias("doc"), F.col("component").alias("class")).checkpoint())
+        reached = _with_classes(pivots.select("bucket", F.col("pivot").alias("doc")), classes).select("bucket", "class")
+        left = (_with_classes(left.drop("class"), classes)
+                .join(reached, ["bucket", "class"], "left_anti").checkpoint())
+
+    if classes is None:
+        classes = distinct.select("doc", F.col("doc").alias("class")).limit(0)
+    named = _with_classes(firsts, classes)
+    copies = filled.select("doc", "one", "two").join(named.drop("doc"), ["one", "two"]).select("doc", "class")
     return (copies.union(signed.where(F.size("keys") == 0).select("doc", F.col("doc").alias("class")))
             .select(F.col("doc").alias(doc_id), F.col("class").alias("class_id")))
 
