@@ -7,8 +7,10 @@ string lies whole in one phrase, and equal strings have the same trigger.
 
 * A phrase that occurs again is a repeat as a whole.
 * First occurrences of different phrases with the same trigger are the only
-  places where equal strings can hide in unequal phrases.  Their strings are
-  put in hash order and compared one by one.
+  places where equal strings can hide in unequal phrases.  They are cut into
+  short stretches of strings, keyed by the bytes that all strings of a stretch
+  share, and compared in the same way.
+* The strings of stretches still open after that are compared one by one.
 
 Suffixes are ordered by the hash of their first ``length`` bytes: strings that
 are equal so far stand side by side, as in a suffix array, which decides every
@@ -22,6 +24,7 @@ memory is some fifty times the longest text; all else is sorted by Spark.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,7 @@ from keelson.session import checkpoint_dir
 
 LENGTH = 100
 SEED_BYTES = 32
+STRETCH = 17
 FOUND = "trigger long, phrase long, doc long, first int, last int, repeated boolean"
 NAMES = ["trigger", "phrase", "doc", "first", "last", "repeated"]
 
@@ -90,7 +94,7 @@ def _joined(columns: list[np.ndarray]) -> list[np.ndarray]:
 def _combined(trigger, phrase, doc, first, last) -> pa.RecordBatch:
     """Leave one candidate per phrase of a batch: the other occurrences are known repeats."""
     order = np.lexsort((first, doc, phrase, trigger))
-    again = np.zeros(len(order), bool)
+    again = np.zeros(len(order), bool)  # in the order of the texts, which compresses best
     again[order[1:]] = (trigger[order[1:]] == trigger[order[:-1]]) & (phrase[order[1:]] == phrase[order[:-1]])
     known = _joined([doc[again], first[again], last[again]])
     new = ~again
@@ -158,26 +162,58 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(flags)], NAMES[2:])
 
 
-def _strings(length: int):
-    """Hash every string that starts in the open phrases of a text."""
+def _open_spans(spans: pa.Array, begin: int, end: int, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, and first and last byte place in the slice, of the open ranges of some texts."""
+    lists, ranges = spans.offsets.to_numpy(), spans.values
+    own = slice(lists[begin], lists[end])
+    text = np.repeat(np.arange(end - begin), np.diff(lists[begin:end + 1]))
+    first, last = (ranges.field(k).to_numpy()[own].astype(np.int64) + offsets[text] for k in ("first", "last"))
+    return text, first, last
+
+
+def _repeated_ranges(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each i, size[i] rows: i and a running number from 0."""
+    owner = np.repeat(np.arange(len(size)), size)
+    return owner, np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
+
+
+def _stretches(data: np.ndarray, text: np.ndarray, first: np.ndarray, last: np.ndarray,
+               length: int) -> tuple[np.ndarray, ...]:
+    """Cut phrases into stretches at fixed distances from their trigger."""
+    sums = prefix_hashes(BYTE_CODES[data])
+    seeds = _seeds(sums, SEED_BYTES) >> np.uint64(32)
+    trigger = np.empty(len(first), np.int64)
+    width = np.arange(length - SEED_BYTES + 1)
+    for i in range(0, len(first), 10_000):
+        trigger[i:i + 10_000] = first[i:i + 10_000] + seeds[first[i:i + 10_000][:, None] + width].argmin(1)
+    near, far = (trigger - last) // STRETCH, (trigger - first) // STRETCH
+    phrase, k = _repeated_ranges(far - near + 1)
+    start = trigger[phrase] - (near[phrase] + k) * STRETCH  # the last string of the whole stretch
+    core = span_hashes(sums, start, start - STRETCH + 1 + length)
+    first, last = np.maximum(first[phrase], start - STRETCH + 1), np.minimum(last[phrase], start)
+    return core.view(np.int64), span_hashes(sums, first, last + length).view(np.int64), text[phrase], first, last
+
+
+def _strings(data: np.ndarray, text: np.ndarray, first: np.ndarray, last: np.ndarray,
+             length: int) -> tuple[np.ndarray, ...]:
+    """The single strings of the open stretches."""
+    span, k = _repeated_ranges(last - first + 1)
+    at = first[span] + k
+    key = span_hashes(prefix_hashes(BYTE_CODES[data]), at, at + length).view(np.int64)
+    return key, np.zeros_like(key), text[span], at, at
+
+
+def _cut_spans(cut, length: int):
+    """Arrow function over (doc, text, open ranges): the parts that ``cut`` makes of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            spans = batch.column(2)
-            lists, flat = spans.offsets.to_numpy(), spans.values
-            firsts = flat.field("first").to_numpy().astype(np.int64)
-            sizes = flat.field("last").to_numpy() - firsts + 1
             parts = []
             for begin, end, data, offsets in text_slices(batch.column(1)):
-                own = slice(lists[begin], lists[end])
-                text = np.repeat(np.arange(end - begin), np.diff(lists[begin:end + 1]))
-                size = sizes[own]
-                span = np.repeat(np.arange(len(size)), size)
-                start = np.arange(len(span)) - (np.cumsum(size) - size)[span] + firsts[own][span]
-                at = start + offsets[text[span]]
-                key = span_hashes(prefix_hashes(BYTE_CODES[data]), at, at + length).view(np.int64)
-                parts.append((key, key, ids[begin + text[span]], start, start))
+                spans = _open_spans(batch.column(2), begin, end, offsets)
+                key, phrase, text, first, last = cut(data, *spans, length)
+                parts.append((key, phrase, ids[begin + text], first - offsets[text], last - offsets[text]))
             if parts:
                 yield _combined(*(np.concatenate(c) for c in zip(*parts)))
 
@@ -189,16 +225,24 @@ def _settled(found: DataFrame) -> DataFrame:
             .mapInArrow(_compare, "doc long, first int, last int, repeated boolean"))
 
 
+def _texts(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Always the same plan, so that one shuffle of the texts serves all joins."""
+    return documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("body")).where("doc IS NOT NULL")
+
+
 def find_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  length: int = LENGTH) -> DataFrame:
     """Ranges (doc, first, last) of starts of strings that also start earlier."""
     checkpoint_dir(documents.sparkSession)
-    texts = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("body"))
+    texts = _texts(documents, doc_id, text)
     settled = _settled(texts.mapInArrow(_parse(length), FOUND)).checkpoint()
-    is_open = ~F.col("repeated")
-    spans = settled.where(is_open).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    strings = texts.join(spans, "doc").mapInArrow(_strings(length), FOUND)
-    return settled.where(~is_open).union(_settled(strings)).select("doc", "first", "last")
+    repeats = []
+    for cut in (_stretches, _strings):
+        repeats.append(settled.where("repeated"))
+        spans = (settled.where(~F.col("repeated")).groupBy("doc")
+                 .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+        settled = _settled(texts.join(spans, "doc").mapInArrow(_cut_spans(cut, length), FOUND))
+    return reduce(DataFrame.union, [*repeats, settled.where("repeated")]).select("doc", "first", "last")
 
 
 def _cut(length: int):
@@ -228,10 +272,13 @@ def _cut(length: int):
 
 def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    length: int = LENGTH) -> DataFrame:
-    """Per document its id, the bytes left (``kept``) and the removed byte ranges (``removed``)."""
+    """Per document its id, the bytes left (``kept``) and the removed byte ranges (``removed``).
+
+    Documents without an id are left out: neither order nor result could name them.
+    """
     repeats = (find_repeats(documents, doc_id, text, length)
                .groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
-    texts = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("body"))
+    texts = _texts(documents, doc_id, text)
     cut = with_text_columns(texts.join(repeats, "doc", "left"), ["body", "ranges"],
                             "kept binary, removed array<struct<start:long,end:long>>", _cut(length),
                             drop=["body", "ranges"])
