@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.text_bytes import find_words, text_slices, window_hashes, window_rows
-from keelson.llm.text_columns import with_text_columns
+from keelson.llm.text_columns import boxed, with_text_columns
 
 WINDOW_WORDS = 10
 MAX_WINDOWS = 2_000_000
@@ -163,10 +163,11 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, text: str =
     Either whole documents that hold a hit go, or only the hit words and what
     stands between them; all columns and other rows stay as they are.
     """
-    found = find_contamination(documents, benchmark, text, **options)
+    found = find_contamination(boxed(documents, text), benchmark, "body", keep_text=not whole_documents, **options)
     if whole_documents:
-        return found.where(F.size("hits") == 0).select(*documents.columns)
-    return with_text_columns(found, [text, "hits"], f"`{text}` string", _without_hits).select(*documents.columns)
+        return found.where(F.size("hits") == 0).select("row.*")
+    cut = with_text_columns(found, ["body", "hits"], "body string", _without_hits)
+    return cut.select("row.*", F.col("body").alias("__body")).withColumn(text, F.col("__body")).drop("__body")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,12 +67,14 @@ def keep_bitmap(dropped: Column, n_lines: Column) -> Column:
                        lambda w: F.bitwise_not(F.coalesce(F.element_at(dropped, w), F.lit(0).cast("long"))))
 
 
-def with_keep_bitmaps(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``documents`` with ``keep``; null where all lines stay."""
-    dropped = dropped_lines(documents, doc_id, text, **options).withColumnRenamed("doc", "__doc")
-    joined = documents.drop("keep").join(dropped, F.col(doc_id) == F.col("__doc"), "left")
-    keep = F.when(F.col("dropped").isNotNull(), keep_bitmap(F.col("dropped"), F.size(_lines(F.col(text)))))
-    return joined.withColumn("keep", keep).drop("__doc", "dropped")
+def with_keep_bitmaps(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", target: str = "keep",
+                      **options) -> DataFrame:
+    """``documents`` with the bitmap column ``target``; null where all lines stay."""
+    dropped = dropped_lines(documents, doc_id, text, **options).select(
+        F.col("doc").alias("__doc"), F.col("dropped").alias("__dropped"))
+    joined = documents.join(dropped, F.col(doc_id) == F.col("__doc"), "left")
+    keep = F.when(F.col("__dropped").isNotNull(), keep_bitmap(F.col("__dropped"), F.size(_lines(F.col(text)))))
+    return joined.withColumn(target, keep).drop("__doc", "__dropped")
 
 
 def kept_text(text: Column, keep: Column) -> Column:
@@ -85,8 +87,8 @@ def kept_text(text: Column, keep: Column) -> Column:
 
 def drop_common_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``documents`` with the common lines taken out of the text."""
-    marked = with_keep_bitmaps(documents, doc_id, text, **options)
-    return marked.withColumn(text, kept_text(F.col(text), F.col("keep"))).select(*documents.columns)
+    marked = with_keep_bitmaps(documents, doc_id, text, "__keep", **options)
+    return marked.withColumn(text, kept_text(F.col(text), F.col("__keep"))).drop("__keep")
 
 
 def common_line_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.text_bytes import BYTE_CODES, WORD_CODES, find_words, mix, prefix_hashes, span_hashes, text_slices
-from keelson.llm.text_columns import with_text_columns
+from keelson.llm.text_columns import boxed, with_text_columns
 
 BUCKET_BITS = 20
 MAX_RATED = 12_000
@@ -78,7 +78,7 @@ class OrdinalModel:
         return 1 / (1 + np.exp(self.thresholds - (sums[at[1:]] - sums[at[:-1]])[:, None]))
 
 
-def fit_ordinal(features: np.ndarray, at: np.ndarray, grades: np.ndarray, passes: int = 6, rate: float = 0.1,
+def fit_ordinal(features: np.ndarray, at: np.ndarray, grades: np.ndarray, steps: int = 1200, rate: float = 0.1,
                 shrink: float = 2e-3, batch: int = 64, least_texts: int = 40, seed: int = 7) -> OrdinalModel:
     """Adaptive gradient descent on the likelihood of the graded texts.
 
@@ -91,7 +91,7 @@ def fit_ordinal(features: np.ndarray, at: np.ndarray, grades: np.ndarray, passes
     model = OrdinalModel(np.zeros(1 << BUCKET_BITS), np.linspace(-1, 1, levels) if levels > 1 else np.zeros(1))
     seen = np.full(1 << BUCKET_BITS, 1e-6)
     random = np.random.default_rng(seed)
-    for _ in range(passes):
+    for _ in range(-(-steps * batch // max(len(grades), batch))):  # whole passes over the texts
         order = random.permutation(len(grades))
         for i in range(0, len(order), batch):
             rows = order[i:i + batch]
@@ -159,8 +159,8 @@ def select_documents(documents: DataFrame, ratings: DataFrame, doc_id: str = "do
                      least: float = LEAST_PROBABILITY) -> DataFrame:
     """``documents`` that have the best grade with a probability of ``least`` or more."""
     model = fit_quality_model(documents, ratings, doc_id, text)
-    graded = grade_documents(documents.withColumn("__text", F.col(text)), model, "__text", drop=("__text",))
-    return graded.where(F.col("best_probability") >= least).select(*documents.columns)
+    graded = grade_documents(boxed(documents, text), model, "body", drop=("body",))
+    return graded.where(F.col("best_probability") >= least).select("row.*")
 
 
 def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

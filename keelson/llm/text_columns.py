@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
@@ -32,3 +33,9 @@ def with_text_columns(df: DataFrame, inputs: list[str], fields: str,
                 yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), *new], names)
 
     return df.mapInArrow(run, schema)
+
+
+def boxed(df: DataFrame, text: str) -> DataFrame:
+    """(row, body): every row as one value beside its text, so that no column of
+    ``df`` clashes with those that an operator adds; ``row.*`` gives it back."""
+    return df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"), F.col(text).alias("body"))
