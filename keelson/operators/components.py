@@ -17,6 +17,8 @@ def _minima(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(node, component): every node of ``edges`` with the smallest node it is linked to.
 
+    ``edges`` is read several times, so store it first if it is costly to make.
+
     Alternating star contraction: each pass links a node's larger, then its
     smaller neighbours to the smallest of them, until only stars are left.
     The number of passes grows with the logarithm of the longest chain, and
@@ -25,7 +27,6 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     checkpoint_dir(edges.sparkSession)
     links = (edges.select(F.col(left).alias("u"), F.col(right).alias("v"))
              .where("u IS NOT NULL AND v IS NOT NULL"))
-    links = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
     before = None
     while True:
         both = links.where("u <> v").select("u", "v").union(links.where("u <> v").select(F.col("v"), F.col("u")))

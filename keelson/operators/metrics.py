@@ -25,10 +25,10 @@ def accuracy(df: DataFrame, keys: list[str], label: str, pred: str) -> DataFrame
 
 
 def log_loss(df: DataFrame, keys: list[str], label: str, prob: str) -> DataFrame:
-    """Mean -ln(q), q the probability given to the true class, clipped."""
+    """Mean -ln(q), q the probability given to the true class, clipped; null without probabilities."""
     p = F.col(prob)
     q = F.when(F.col(label) == 1, p).otherwise(F.lit(1.0) - p)
-    q = F.least(F.greatest(q, F.lit(EPS)), F.lit(1.0 - EPS))
+    q = F.when(q.isNotNull(), F.least(F.greatest(q, F.lit(EPS)), F.lit(1.0 - EPS)))  # both skip nulls
     return df.groupBy(*keys).agg(F.count(p).alias("with_prob"), F.avg(-F.log(q)).alias("log_loss"))
 
 

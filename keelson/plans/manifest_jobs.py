@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.session import scratch_path
-from keelson.sources.manifests import PASSENGER_COLUMNS, read_table
+from keelson.sources.manifests import PASSENGER_COLUMNS, read_table, tag_split
 from keelson.sources.validation import invalid_reason
 
 
@@ -38,3 +38,29 @@ def load_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         .where(F.col("baseline_rows") != 1)
     gaps.write.mode("overwrite").parquet(f"{out_dir}/baseline_gaps")
     return written.select(*PASSENGER_COLUMNS)
+
+
+def drop_named_columns(spark: SparkSession, data_dir: str,
+                       names: tuple[str, ...] = ("Ticket", "SibSp", "Parch")) -> DataFrame:
+    """Both feeds, every record kept, without the named columns.
+
+    A name must be a column of both feeds, in the same case, and stand once in
+    ``names``; else a ``ValueError`` says which one is wrong.
+    """
+    feeds = [read_table(spark, data_dir, feed) for feed in ("passenger_train", "passenger_test")]
+    for i, name in enumerate(names):
+        if name in names[:i]:
+            raise ValueError(f"column {name!r} is named twice")
+        if not all(name in feed.columns for feed in feeds):
+            raise ValueError(f"no column {name!r} in both feeds")
+    return tag_split(*(feed.drop(*names) for feed in feeds)).select(
+        "split", *(c for c in PASSENGER_COLUMNS if c != "split" and c not in names))
+
+
+DROP_NAMED_COLUMNS_SQL = """
+SELECT 'train' AS split, PassengerId, Survived, Pclass, Name, Sex, Age, Fare, Cabin, Embarked, recorded_at
+FROM passenger_train
+UNION ALL
+SELECT 'test', PassengerId, NULL, Pclass, Name, Sex, Age, Fare, Cabin, Embarked, recorded_at
+FROM passenger_test
+"""

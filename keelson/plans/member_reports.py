@@ -52,7 +52,7 @@ MEMBER_LOG_LOSS_SQL = f"""
 WITH {SCORED_CTE}
 SELECT model, count(prob_survived) AS with_prob,
        avg(-ln(least(greatest(CASE WHEN Survived = 1 THEN prob_survived ELSE 1 - prob_survived END, 1e-15),
-                     1 - 1e-15))) AS log_loss
+                     1 - 1e-15))) FILTER (WHERE prob_survived IS NOT NULL) AS log_loss
 FROM s GROUP BY model
 """
 

@@ -1,9 +1,12 @@
 """Batch and streaming ingestion of the feeds."""
 
+import pytest
+
 import tempfile
 
 from pyspark.sql import functions as F
 
+from keelson.plans import manifest_jobs
 from keelson.plans.manifest_jobs import load_manifests
 from keelson.streaming import manifests as sm
 from tests.oracle import assert_same
@@ -74,3 +77,10 @@ def test_stream_rates_and_scoring(spark, sf_dir, con_cache):
     ids = {r[0] for r in con.sql("SELECT DISTINCT PassengerId FROM passenger_test").fetchall()}
     rows = scored.collect()
     assert len(rows) == len(ids) and {r.PassengerId for r in rows} == ids
+
+
+def test_drop_named_columns(spark, data_dir, con):
+    assert_same(manifest_jobs.drop_named_columns(spark, data_dir), con, manifest_jobs.DROP_NAMED_COLUMNS_SQL)
+    for wrong in (("ticket",), ("Survived",), ("Fare", "Fare")):
+        with pytest.raises(ValueError, match=wrong[0]):
+            manifest_jobs.drop_named_columns(spark, data_dir, wrong)
