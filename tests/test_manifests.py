@@ -80,7 +80,9 @@ def test_stream_rates_and_scoring(spark, sf_dir, con_cache):
 
 
 def test_drop_named_columns(spark, data_dir, con):
-    assert_same(manifest_jobs.drop_named_columns(spark, data_dir), con, manifest_jobs.DROP_NAMED_COLUMNS_SQL)
+    got = manifest_jobs.drop_named_columns(spark, data_dir).withColumn("recorded_at", F.unix_micros("recorded_at"))
+    assert_same(got, con, "SELECT * REPLACE (epoch_us(recorded_at) AS recorded_at) "
+                          f"FROM ({manifest_jobs.DROP_NAMED_COLUMNS_SQL})")
     for wrong in (("ticket",), ("Survived",), ("Fare", "Fare")):
         with pytest.raises(ValueError, match=wrong[0]):
             manifest_jobs.drop_named_columns(spark, data_dir, wrong)
