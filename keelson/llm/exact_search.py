@@ -45,6 +45,7 @@ class Postings:
         self.table = np.zeros((len(ids), n // 2), np.int64)
         for term, (r, w) in enumerate(self.lists):
             self.table[r, term // 2] = -w if term % 2 else w
+        self.columns = np.ascontiguousarray(self.table.T)
 
     def top(self, query: np.ndarray, k: int, skip: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best rows, without the row of id ``skip``."""
@@ -78,18 +79,21 @@ class Postings:
                 seen[rows] = True
             rows = np.flatnonzero(seen & able)
             partial = found[rows]
+            if len(rows) > 8 * k:  # exact scores of the most promising rows raise the threshold
+                seed = rows[np.argpartition(partial, -8 * k)[-8 * k:]]
+                floor = max(floor, np.partition(self.table[seed] @ query, -k)[-k])
             rest = reach[weak - 1] if weak else 0
             strong = dims[weak:]
-            for i in range(0, len(strong), 8):  # the postings of the other sign take away
-                live = partial + rest >= floor
-                rows, partial = rows[live], partial[live]
-                part = strong[i:i + 8]
-                partial = partial + np.minimum(self.table[np.ix_(rows, part)] * query[part], 0).sum(1)
+            for i, dim in enumerate(strong[::-1]):  # the values of the other sign take away
+                if i % 8 == 0:
+                    live = partial + rest >= floor
+                    rows, partial = rows[live], partial[live]
+                partial = partial + np.minimum(self.columns[dim][rows] * query[dim], 0)
         for i in range(weak - 1, -1, -1):
             if floor is not None:
                 live = partial + reach[i] >= floor
                 rows, partial = rows[live], partial[live]
-            partial = partial + self.table[rows, dims[i]] * query[dims[i]]
+            partial = partial + self.columns[dims[i]][rows] * query[dims[i]]
         best = np.lexsort((rows, -partial))[:k]
         return self.ids[rows[best]], partial[best]
 
