@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.session import checkpoint_dir
@@ -14,6 +14,11 @@ def _minima(edges: DataFrame) -> DataFrame:
     return edges.join(least, "u")
 
 
+def _rows(*pairs: tuple[str, str]) -> Column:
+    """One row (u, v) per pair of columns, without reading the table once for each."""
+    return F.inline(F.array(*(F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in pairs)))
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(node, component): every node of ``edges`` with the smallest node it is linked to.
 
@@ -29,12 +34,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
              .where("u IS NOT NULL AND v IS NOT NULL"))
     before = None
     while True:
-        both = links.where("u <> v").select("u", "v").union(links.where("u <> v").select(F.col("v"), F.col("u")))
-        large = (_minima(both).where("v > u")
-                 .select(F.col("v").alias("u"), F.least("u", "least").alias("v")).distinct())
-        small = _minima(large)
-        stars = (small.select(F.col("v").alias("u"), F.col("least").alias("v"))
-                 .union(small.select("u", F.col("least").alias("v"))).where("u <> v").distinct().checkpoint())
+        both = links.where("u <> v").select(_rows(("u", "v"), ("v", "u")))
+        large = _minima(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "least").alias("v"))
+        stars = (_minima(large).select(_rows(("v", "least"), ("u", "least")))
+                 .where("u <> v").distinct().checkpoint())
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if state == before:
             break
