@@ -19,6 +19,16 @@ def _rows(*pairs: tuple[str, str]) -> Column:
     return F.inline(F.array(*(F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in pairs)))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every u has one v, and no v is another one's u."""
+    def end(node: str, up: int) -> Column:
+        return F.struct(F.col(node).alias("node"), F.lit(up).alias("up"), F.lit(1 - up).alias("down"))
+
+    ends = links.select(F.inline(F.array(end("u", 1), end("v", 0))))
+    return (ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+            .where(F.col("up") + F.col("down") > 1).isEmpty())
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(node, component): every node of ``edges`` with the smallest node it is linked to.
 
@@ -32,16 +42,13 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     checkpoint_dir(edges.sparkSession)
     links = (edges.select(F.col(left).alias("u"), F.col(right).alias("v"))
              .where("u IS NOT NULL AND v IS NOT NULL"))
-    before = None
     while True:
         both = links.where("u <> v").select(_rows(("u", "v"), ("v", "u")))
         large = _minima(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "least").alias("v"))
-        stars = (_minima(large).select(_rows(("v", "least"), ("u", "least")))
+        links = (_minima(large).select(_rows(("v", "least"), ("u", "least")))
                  .where("u <> v").distinct().checkpoint())
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if state == before:
+        if _are_stars(links):
             break
-        links, before = stars, state
     nodes = edges.select(F.col(left).alias("node")).union(edges.select(F.col(right))).where("node IS NOT NULL")
     return (nodes.distinct().join(links.select(F.col("u").alias("node"), "v"), "node", "left")
             .select("node", F.coalesce("v", "node").alias("component")))
