@@ -40,9 +40,14 @@ def _ordinal_codes(passengers: DataFrame) -> DataFrame:
     return df.withColumn("IsAlone", (F.col("FamilySize") == 1).cast("int"))
 
 
+def ordinal_fills(train: DataFrame) -> DataFrame:
+    """One row: the training means of age, fare and port code."""
+    return _ordinal_codes(train).agg(*[F.avg(c).alias(c) for c in ["Age", "Fare", "Embarked"]])
+
+
 def fit_ordinal(train: DataFrame):
-    """Training means of age, fare and port code (the ordinal fills)."""
-    return fitted_row(_ordinal_codes(train).agg(*[F.avg(c).alias(c) for c in ["Age", "Fare", "Embarked"]]))
+    """The ordinal fills, evaluated once."""
+    return fitted_row(ordinal_fills(train))
 
 
 def apply_ordinal(passengers: DataFrame, fitted) -> DataFrame:

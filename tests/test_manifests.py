@@ -86,3 +86,30 @@ def test_drop_named_columns(spark, data_dir, con):
     for wrong in (("ticket",), ("Survived",), ("Fare", "Fare")):
         with pytest.raises(ValueError, match=wrong[0]):
             manifest_jobs.drop_named_columns(spark, data_dir, wrong)
+
+
+def test_stream_feeds_of_uneven_length(spark, sf_dir):
+    """One long train file beside four test files, and one id that both feeds deliver."""
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    src = tempfile.mkdtemp(prefix="feeds-", dir="/tmp")
+    _write_slices(sf_dir, src, 4, 0, 4)
+    train = pq.read_table(f"{sf_dir}/passenger_train.parquet")
+    test = pq.read_table(f"{src}/passenger_test.parquet/part-003.parquet")
+    shared = test["PassengerId"][test.num_rows - 1].as_py()
+    ids = train["PassengerId"].to_pylist()
+    ids = [shared if i == ids[0] else i for i in ids]  # made up for the test
+    train = train.set_column(train.column_names.index("PassengerId"), "PassengerId", pa.array(ids, pa.int64()))
+    for i in range(4):
+        pq.write_table(train if i == 0 else train.slice(0, 0), f"{src}/passenger_train.parquet/part-{i:03d}.parquet")
+        os.utime(f"{src}/passenger_train.parquet/part-{i:03d}.parquet", (1_000_000 + i, 1_000_000 + i))
+    out = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    got = sm.ingest_manifests(spark, src, out, max_files=1)
+    test_ids = {r[0] for r in spark.read.parquet(f"{sf_dir}/passenger_test.parquet").select("PassengerId").collect()}
+    assert {r[0] for r in got.select("PassengerId").collect()} == (set(ids) | test_ids) - {shared}
+    rejected = sm.quarantine_table(spark, out).where(F.col("PassengerId") == shared).collect()
+    assert {r.split for r in rejected} == {"train", "test"}
+    assert {r.reason for r in rejected} == {"PassengerId in both feeds"}
