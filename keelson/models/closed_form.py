@@ -109,14 +109,17 @@ def qda_scores(train: DataFrame, features: list[str], label: str = "Survived", r
 def gaussian_nb_scores(train: DataFrame, features: list[str], label: str = "Survived"):
     """Independent Gaussians per class with variance smoothing 1e-9 * the
     largest overall population variance; returns (prob, pred) Columns."""
-    m = moments(train, features, label)
-    overall = moments(train, features)[None]
-    smoothing = 1e-9 * float(np.max(np.diag(overall[2]) / overall[0]))
+    rows = train.groupBy(label).agg(F.count(F.lit(1)).alias("n"), F.array(*map(F.avg, features)).alias("mean"),
+                                    F.array(*map(F.var_pop, features)).alias("var")).collect()
+    m = {r[label]: (r["n"], np.array(r["mean"], float), np.array(r["var"], float)) for r in rows}
     n = sum(v[0] for v in m.values())
+    centre = sum(nc * mc for nc, mc, _ in m.values()) / max(n, 1)
+    overall = sum(nc * (vc + (mc - centre) ** 2) for nc, mc, vc in m.values()) / max(n, 1)
+    smoothing = 1e-9 * float(np.max(overall))
     scores = {}
     for c in sorted(m):
-        nc, mc, sc = m[c]
-        var = np.diag(sc) / nc + smoothing
+        nc, mc, vc = m[c]
+        var = vc + smoothing
         expr = F.lit(float(np.log(nc / n) - 0.5 * np.sum(np.log(2 * np.pi * var))))
         for f, mu, v in zip(features, mc, var):
             expr = expr - (F.col(f) - F.lit(float(mu))) ** 2 / F.lit(float(2 * v))

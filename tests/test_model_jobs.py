@@ -95,3 +95,25 @@ def test_approx_knn_agrees_with_exact(spark, sf_dir):
     approx = {r.PassengerId: r.Survived for r in pfit.approx_knn_classify(spark, sf_dir).collect()}
     assert set(approx) == set(exact)
     assert sum(approx[k] == v for k, v in exact.items()) / len(exact) >= 0.9
+
+
+def test_collinear_regression_has_no_coefficients(spark, sf_dir, tmp_path):
+    from keelson.plans.passenger_workflows import age_regression_imputation
+
+    good = age_regression_imputation(spark, sf_dir).collect()
+    assert all(r.coefficient is not None for r in good)
+    for name in ("passenger_train", "passenger_test"):
+        spark.read.parquet(f"{sf_dir}/{name}.parquet").withColumn("Parch", F.col("SibSp")) \
+            .write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = age_regression_imputation(spark, str(tmp_path)).collect()
+    assert len(rows) == 7 and all(r.coefficient is None and r.r2 is not None for r in rows)
+
+
+def test_full_table_flags_cabin_letters(spark, sf_dir, monkeypatch):
+    from keelson.plans import passenger_workflows as pw
+
+    # The first cabin letter stands in for the predicted deck, to spare a forest.
+    monkeypatch.setattr(pw, "predict_decks", lambda df, seed: df.withColumn("CabinPrefix", F.substring("Cabin", 1, 1)))
+    columns = pw.features_full(spark, sf_dir.replace("sf0.01", "sf0.001")).columns
+    assert len({c.lower() for c in columns}) == len(columns)
+    assert any(c.startswith("Cabin_Letter") for c in columns) and any(c.startswith("CabinPrefix") for c in columns)
