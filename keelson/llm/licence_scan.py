@@ -4,7 +4,9 @@ Every line, and every text as a whole, is normalised to lower-case words and
 compared with notice templates by the Dice coefficient over distinct word
 bigrams: twice the shared bigrams by the sum of both sizes.  A score of at
 least s is only possible between sizes a and b with a * s / (2 - s) <= b
-<= a * (2 - s) / s, which prunes the templates before any bigram is built.
+<= a * (2 - s) / s, which prunes the templates.  Before any bigram is built,
+texts that hold none of a few words from the templates are put aside: the words
+are chosen so that no match can do without all of them.
 
 Null and empty texts hold no notice; ties go to the first template.  All of it
 runs as SQL functions inside the JVM.
@@ -12,9 +14,14 @@ runs as SQL functions inside the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.html_extraction import STOP_WORDS
+
 SIMILARITY = 0.8
 
 # SPDX identifier and wording of common licence notices.
@@ -69,6 +76,30 @@ def _prepared(spark: SparkSession, templates: list[tuple[str, str]]) -> list[tup
     return [tuple(r) for r in table.select("place", "licence", _bigrams(_words(F.col("wording")))).collect()]
 
 
+def _telling_words(known: list[tuple[int, str, list[str]]], similarity: float) -> list[str]:
+    """Words of which every matching text holds at least one.
+
+    Enough words are taken from each template that its bigrams without them
+    can't reach the similarity; stop words last and long words first, as these are rare.
+    """
+    chosen: list[str] = []
+    for _, _, bigrams in sorted(known, key=lambda template: len(template[2])):
+        pairs = [set(bigram.split(" ")) for bigram in bigrams]
+        rest = [pair for pair in pairs if not pair & set(chosen)]
+        for word in sorted(set().union(*pairs), key=lambda w: (w in STOP_WORDS, -len(w), w)):
+            if not rest or 2 * len(rest) / (len(rest) + len(pairs)) < similarity:
+                break
+            if any(word in pair for pair in rest):
+                chosen.append(word)
+                rest = [pair for pair in rest if word not in pair]
+    return chosen
+
+
+def _holds_any(text: Column, words: list[str]) -> Column:
+    """Whether the lower-cased text, computed once, contains one of the words."""
+    return F.exists(F.array(F.lower(text)), lambda low: reduce(or_, (low.contains(w) for w in words), F.lit(False)))
+
+
 def find_licences(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   templates: list[tuple[str, str]] | None = None, similarity: float = SIMILARITY) -> DataFrame:
     """One row per notice: document, line (0 for a whole text of several lines), licence and score."""
@@ -80,7 +111,9 @@ def find_licences(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
                      F.coalesce(whole, F.array().cast("array<struct<line:int,body:string>>")))
     # Distinct bigrams can't outnumber the words, so few words rule out every template.
     sizes = [len(bigrams) for _, _, bigrams in known]
-    found = (documents.select(F.col(doc_id).alias("doc"), F.inline(units))
+    telling = _telling_words(known, similarity)
+    found = (documents.where(_holds_any(F.col(text), telling))
+             .select(F.col(doc_id).alias("doc"), F.inline(units)).where(_holds_any(F.col("body"), telling))
              .withColumn("words", _words(F.col("body"))).where(F.size("words") > min(sizes) * least)
              .withColumn("bigrams", _bigrams(F.col("words")))
              .where(F.size("bigrams").between(min(sizes) * least, max(sizes) * most)))

@@ -99,6 +99,30 @@ def test_licence_notices(spark):
     assert all(0.8 <= r.score <= 1 for r in rows)
 
 
+def test_licence_notices_equal_every_comparison(spark):
+    rnd = random.Random(4)
+    texts = []
+    for _ in range(300):
+        made = words(rnd.choice(licence_scan.TEMPLATES)[1])
+        for _ in range(rnd.randrange(4)):
+            made[rnd.randrange(len(made))] = rnd.choice(["by", "new", "license"])
+        texts.append(" ".join(made[rnd.randrange(2):]))
+
+    def pairs(text):
+        own = words(text)
+        return set(zip(own, own[1:]))
+
+    def best(text):
+        own = pairs(text)
+        return max(2 * len(own & known) / (len(own) + len(known)) for known in templates)
+
+    templates = [pairs(wording) for _, wording in licence_scan.TEMPLATES]
+    expected = {i: best(t) for i, t in enumerate(texts) if best(t) >= 0.8}
+    found = licence_scan.find_licences(frame(spark, texts)).collect()
+    assert {r.doc_id: r.score for r in found} == pytest.approx(expected)
+    assert 0 < len(expected) < len(texts)
+
+
 ARTICLE = "It is the first part of a text that has the words of any language in it, and that is enough to be kept."
 
 
