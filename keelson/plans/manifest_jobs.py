@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.session import scratch_path
-from keelson.sources.manifests import PASSENGER_COLUMNS, read_table, tag_split
+from keelson.sources.files import read_exact_csv
+from keelson.sources.manifests import PASSENGER_COLUMNS, SCHEMAS, read_table, tag_split
 from keelson.sources.validation import invalid_reason
 
 
@@ -40,6 +41,14 @@ def load_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return written.select(*PASSENGER_COLUMNS)
 
 
+def load_csv_manifests(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Every record of both passenger feeds, and the baseline predictions, from
+    ``<feed>.csv`` (a file or a folder of files) in ``folder``."""
+    train, test, baseline = (read_exact_csv(spark, f"{folder}/{feed}.csv", SCHEMAS[feed])
+                             for feed in ("passenger_train", "passenger_test", "baseline_predictions"))
+    return tag_split(train, test).select("split", *(c for c in PASSENGER_COLUMNS if c != "split")), baseline
+
+
 def drop_named_columns(spark: SparkSession, data_dir: str,
                        names: tuple[str, ...] = ("Ticket", "SibSp", "Parch")) -> DataFrame:
     """Both feeds, every record kept, without the named columns.
