@@ -7,12 +7,15 @@
    register's winner.  The share of equal registers estimates the probability
    Jaccard similarity.
 3. Banding: texts that agree on all registers of a band share a bucket.
-4. Verification: the exact Jaccard similarity of the shingle sets decides.  A
-   bucket is not compared pair by pair.  Its most central member (the one that
-   shares most buckets with others) is compared with all others, and what stays
-   outside its class gets the next pivot.  This goes on until a pass over all
-   buckets finds no further link, so work grows with the members of a bucket
-   and not with their pairs.
+4. Verification: the exact Jaccard similarity of the shingle sets decides.
+   First the most central member of each bucket (the one that shares most
+   buckets with others) is compared with all others, and what stays outside its
+   class gets the next pivot, as long as a pass finds links.  That joins large
+   groups of copies at a cost that grows with their members.  Then every pair
+   of a bucket that still lies in two classes is compared, so no link is missed.
+   Set sizes and parity bitmaps rule out most of these pairs beforehand: the
+   bits in which two bitmaps differ can't outnumber the shingles in which the
+   sets differ.
 
 Null texts and texts without words are duplicates of nothing.  A text shorter
 than a shingle is one shingle.  A document's class is named by the smallest id
@@ -22,6 +25,8 @@ in it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +41,7 @@ from keelson.session import checkpoint_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 30, 6  # misses one pair in 9,000 at a similarity of 0.8
+PARITY_BITS = 2048
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
@@ -107,16 +113,20 @@ def _sign(size: int, bands: int, rows: int):
 
 
 def _sets(size: int):
-    """The sorted 32-bit shingle hashes of each text."""
+    """The sorted 32-bit shingle hashes of each text, their number and the parity bitmap."""
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        found = []
+        found, sizes, parities = [], [], []
         for first, end, data, offsets in text_slices(texts):
             for i in range(end - first):
                 _, shingle, _, _ = _shingles(data[offsets[i]:offsets[i + 1]], np.array([0, offsets[i + 1] - offsets[i]]),
                                              size)
-                found.append(np.unique((shingle >> np.uint64(16)).astype("<u4")).tobytes())
-        return [pa.array(found, pa.binary())]
+                hashes = np.unique((shingle >> np.uint64(16)).astype("<u4"))
+                found.append(hashes.tobytes())
+                sizes.append(len(hashes))
+                odd = np.bincount(hashes % PARITY_BITS, minlength=PARITY_BITS) & 1
+                parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+        return [pa.array(found, pa.binary()), pa.array(sizes, pa.int32()), pa.array(parities, pa.list_(pa.int64()))]
 
     return compute
 
@@ -144,6 +154,45 @@ def _with_classes(rows: DataFrame, classes: DataFrame | None) -> DataFrame:
     return rows.join(classes, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
 
 
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose shingle sets reach the similarity, stored."""
+    return (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b")
+            .select("a", "b", "x", "y").mapInArrow(_similar(similarity), "a long, b long").checkpoint())
+
+
+def _merged(links: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """The classes after adding ``links``."""
+    if classes is not None:
+        links = links.union(classes.select("doc", "class"))
+    return (connected_components(links, "a", "b")
+            .select(F.col("node").alias("doc"), F.col("component").alias("class")).checkpoint())
+
+
+def _open_pairs(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) that share a bucket, lie in two classes and may reach the similarity.
+
+    One of two classes isn't the largest of the bucket, so members outside the
+    largest are joined with all, and a large class is never paired with itself.
+    """
+    largest = (members.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+               .groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("top"), F.count("*").alias("classes"))
+               .where("classes > 1").select("bucket", F.col("top.class").alias("largest")))
+    mixed = (members.select("bucket", "doc", "class").join(largest, "bucket")
+             .join(sets.select("doc", "size", "parity"), "doc"))
+    one = mixed.where("class <> largest").select(
+        "bucket", *(F.col(c).alias(f"{c}_a") for c in ("doc", "class", "size", "parity")))
+    two = mixed.select("bucket", "largest", *(F.col(c).alias(f"{c}_b") for c in ("doc", "class", "size", "parity")))
+    differing = reduce(add, (F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
+                             for i in range(PARITY_BITS // 64)))
+    total = F.col("size_a") + F.col("size_b")
+    return (one.join(two, "bucket")
+            .where("class_a <> class_b AND (class_b = largest OR doc_a < doc_b)")
+            .where(F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b") - 1e-6)
+            .where((1 + similarity) * differing <= (1 - similarity) * total + 1e-6)
+            .select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct())
+
+
 def duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
                       similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """One row per document: its id and ``class_id``, the smallest id among its near copies."""
@@ -161,8 +210,8 @@ def duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: str =
     members = members.join(crowds, "bucket")
     weights = members.groupBy("doc").agg(F.sum("n").alias("weight"))
     members = members.join(weights, "doc").select("bucket", "doc", "weight").checkpoint()
-    sets = with_text_columns(texts.join(members.select("doc").distinct(), "doc"), ["body"], "shingles binary",
-                             _sets(size), drop=["body"]).dropDuplicates(["doc"]).checkpoint()
+    sets = with_text_columns(texts.join(members.select("doc").distinct(), "doc"), ["body"],
+                             "shingles binary, size int, parity array<long>", _sets(size), drop=["body"]).dropDuplicates(["doc"]).checkpoint()
 
     left, classes = members.withColumn("class", F.col("doc")), None
     while True:
@@ -171,19 +220,17 @@ def duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: str =
             "bucket", F.col("p.doc").alias("pivot"), F.col("p.class").alias("pivot_class")).checkpoint()
         pairs = (_with_classes(members, classes).join(pivots, "bucket").where("class <> pivot_class")
                  .select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct())
-        links = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
-                 .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b")
-                 .select("a", "b", "x", "y").mapInArrow(_similar(similarity), "a long, b long").checkpoint())
+        links = _verified(pairs, sets, similarity)
         if links.isEmpty():
             break
-        if classes is not None:
-            links = links.union(classes.select("doc", "class"))
-        classes = (connected_components(links, "a", "b")
-                   .select(F.col("node").alias("doc"), F.col("component").alias("class")).checkpoint())
+        classes = _merged(links, classes)
         reached = _with_classes(pivots.select("bucket", F.col("pivot").alias("doc")), classes).select("bucket", "class")
         left = (_with_classes(left.drop("class"), classes)
                 .join(reached, ["bucket", "class"], "left_anti").checkpoint())
 
+    links = _verified(_open_pairs(_with_classes(members, classes), sets, similarity), sets, similarity)
+    if not links.isEmpty():
+        classes = _merged(links, classes)
     if classes is None:
         classes = distinct.select("doc", F.col("doc").alias("class")).limit(0)
     named = _with_classes(firsts, classes)

@@ -40,6 +40,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.duplicate_classes(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_crowded_buckets_are_compared_to_the_end(spark):
+    rnd = random.Random(3)
+    page = sentence(rnd, 100)
+    single = [f"{page} {sentence(rnd, 30)}" for _ in range(12)]
+    pairs = [f"{page} {sentence(rnd, 30)}" for _ in range(8)]
+    texts = [*single, *pairs, *(f"{text} new" for text in pairs)]
+    got = near_duplicates.duplicate_classes(frame(spark, texts), bands=3, rows=1)
+    assert {r.doc_id: r.class_id for r in got.collect()} == {i: i if i < 20 else i - 8 for i in range(28)}
+
+
 def test_signatures_estimate_probability_jaccard():
     weights = {0: (3.0, 1.0), 1: (1.0, 1.0), 2: (2.0, 0.0), 3: (0.0, 4.0), 4: (5.0, 5.0)}
     want = sum(1 / sum(max(x / a, y / b) for x, y in weights.values()) for a, b in weights.values() if a and b)
