@@ -5,7 +5,9 @@
    Poisson process of arrivals to random registers, and the earliest arrival
    wins a register.  A shingle stops once its next arrival is later than every
    register's winner.  The share of equal registers estimates the probability
-   Jaccard similarity.
+   Jaccard similarity.  A text that repeats shingles gets a second signature with
+   all weights 1, which estimates the similarity of the shingle sets; for other
+   texts both are the same.
 3. Banding: texts that agree on all registers of a band share a bucket.
 4. Verification: the exact Jaccard similarity of the shingle sets decides.
    First the most central member of each bucket (the one that shares most
@@ -87,6 +89,12 @@ def signatures(texts: np.ndarray, shingles: np.ndarray, weights: np.ndarray, n:
 def _sign(size: int, bands: int, rows: int):
     """Two word-sequence hashes and the band keys of each text; no keys without words."""
 
+    def band_keys(won: np.ndarray) -> np.ndarray:
+        keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(won), 1))
+        for i in range(rows):
+            keys = mix(keys * np.uint64(BASE) + won[:, i::rows])
+        return keys
+
     def compute(texts: pa.Array) -> list[pa.Array]:
         parts = []
         for first, end, data, offsets in text_slices(texts):
@@ -98,15 +106,21 @@ def _sign(size: int, bands: int, rows: int):
                 present = np.unique(text)
                 won = np.zeros((n, bands * rows), np.uint64)
                 won[present] = signatures(np.searchsorted(present, text), shingle, counts, len(present), bands * rows)
-                keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (n, 1))
-                for i in range(rows):
-                    keys = mix(keys * np.uint64(BASE) + won[:, i::rows])
+                repeats = np.unique(text[counts > 1])
+                among = np.isin(text, repeats)
+                plain = signatures(np.searchsorted(repeats, text[among]), shingle[among],
+                                   np.ones(np.count_nonzero(among)), len(repeats), bands * rows)
+                keys = np.concatenate([band_keys(won), np.zeros((n, bands), np.uint64)], 1)
+                held = np.zeros(keys.shape, bool)
+                held[:, :bands] = (np.diff(at) > 0)[:, None]
+                keys[repeats, bands:] = band_keys(plain)
+                held[repeats, bands:] = keys[repeats, bands:] != keys[repeats, :bands]
                 one = span_hashes(prefix_hashes(words), at[:-1], at[1:])
                 two = span_hashes(prefix_hashes(mix(words ^ np.uint64(BASE))), at[:-1], at[1:])
-                parts.append((one, two, np.diff(at) > 0, keys))
-        one, two, filled, keys = (np.concatenate(c) for c in zip(*parts))
-        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(filled * bands))).cast(pa.int32()),
-                                         pa.array(keys[filled].ravel().view(np.int64)))
+                parts.append((one, two, held.sum(1), keys[held]))
+        one, two, sizes, keys = (np.concatenate(c) for c in zip(*parts))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes))).cast(pa.int32()),
+                                         pa.array(keys.view(np.int64)))
         return [pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), lists]
 
     return compute

@@ -50,6 +50,16 @@ def test_crowded_buckets_are_compared_to_the_end(spark):
     assert {r.doc_id: r.class_id for r in got.collect()} == {i: i if i < 20 else i - 8 for i in range(28)}
 
 
+def test_copies_may_repeat_a_passage_more_often(spark):
+    rnd = random.Random(5)
+    texts = []
+    for _ in range(12):
+        start, passage = sentence(rnd, 80), sentence(rnd, 24)
+        texts += [f"{start} {passage}", f"{start} {' '.join([passage] * 12)}"]
+    got = near_duplicates.duplicate_classes(frame(spark, texts))
+    assert {r.doc_id: r.class_id for r in got.collect()} == {i: i - i % 2 for i in range(24)}
+
+
 def test_signatures_estimate_probability_jaccard():
     weights = {0: (3.0, 1.0), 1: (1.0, 1.0), 2: (2.0, 0.0), 3: (0.0, 4.0), 4: (5.0, 5.0)}
     want = sum(1 / sum(max(x / a, y / b) for x, y in weights.values()) for a, b in weights.values() if a and b)
