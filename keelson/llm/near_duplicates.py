@@ -254,9 +254,15 @@ def duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: str =
 
 
 def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``documents`` with one document of each class: the one with the smallest id."""
-    firsts = duplicate_classes(documents, doc_id, text, **options).where(F.col(doc_id) == F.col("class_id"))
-    return documents.join(firsts.select(doc_id).distinct(), doc_id, "left_semi").select(*documents.columns)
+    """``documents`` with one document of each class: the one with the smallest id.
+
+    Of rows with the same id and text one is kept.  A row without an id can't be
+    told from others, so all such rows are kept and none stands for a class.
+    """
+    named = documents.where(F.col(doc_id).isNotNull())
+    firsts = duplicate_classes(named, doc_id, text, **options).where(F.col(doc_id) == F.col("class_id"))
+    kept = named.join(firsts.select(doc_id).distinct(), doc_id, "left_semi").dropDuplicates([doc_id, text])
+    return kept.select(*documents.columns).union(documents.where(F.col(doc_id).isNull()))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

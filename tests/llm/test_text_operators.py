@@ -60,6 +60,12 @@ def test_copies_may_repeat_a_passage_more_often(spark):
     assert {r.doc_id: r.class_id for r in got.collect()} == {i: i - i % 2 for i in range(24)}
 
 
+def test_rows_without_id_stay_and_repeated_deliveries_go(spark):
+    rows = [(None, "a b c"), (None, "a b c"), (None, None), (1, "a b c"), (1, "a b c"), (2, "A, b, c"), (3, None), (3, None)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [*rows[:4], rows[6]]))
+
+
 def test_signatures_estimate_probability_jaccard():
     weights = {0: (3.0, 1.0), 1: (1.0, 1.0), 2: (2.0, 0.0), 3: (0.0, 4.0), 4: (5.0, 5.0)}
     want = sum(1 / sum(max(x / a, y / b) for x, y in weights.values()) for a, b in weights.values() if a and b)
