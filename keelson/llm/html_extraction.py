@@ -2,7 +2,8 @@
 
 A page is read as a run of text blocks.  Blocks inside navigation, forms,
 asides, scripts and elements whose class, id or role names such a part are left
-out.  The first pass classifies the others by link density, length and
+out; of the latter not articles, nor, on a page without an article, elements that
+hold most of its text.  The first pass classifies the others by link density, length and
 stop-word density; a block inside an ``article`` or ``main`` element counts as
 text unless it is mostly links.  Short blocks without a clear sign stay
 undecided.  The second pass gives them the label of their nearest decided
@@ -47,12 +48,14 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
                    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre "
                    "section summary table tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in a class, id or role that name page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|"
-    r"comments?|commentlist|replies|reply|discussion|disqus|respond|side-?bar|widgets?|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|pagination|pager|toolbar|masthead|site-header|page-header|topbar|footer|share|sharing|social|"
-    r"related|recommended|newsletter|subscribe|signup|login|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
+# A class, id or role that names page furniture: all its parts are words for furniture or its place.
+_PLACE = (r"(?:site|page|main|primary|secondary|global|top|bottom|left|right|post|article|entry|list|items?|area|box|"
+          r"bar|wrap|wrapper|container|section|block|inner|links?|form|buttons?|icons?|\d+)")
+_PART = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|"
+         r"comments?|commentlist|replies|reply|discussion|disqus|respond|side-?bar|widgets?|menu|nav|navbar|navigation|"
+         r"breadcrumbs?|pagination|pager|toolbar|masthead|site-header|page-header|topbar|footer|share|sharing|social|"
+         r"related|recommended|newsletter|subscribe|signup|login|search|complementary|contentinfo)")
+FURNITURE = re.compile(rf"(?:{_PLACE}[_-]+)*{_PART}(?:[_-]+(?:{_PLACE}|{_PART}))*", re.I)
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|head|math|object)\b(?:[^>\"']|\"[^\"]*"
                      r"\"|'[^']*')*>.*?(?:</\1\s*>|$)", re.I | re.S)
@@ -63,19 +66,37 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 def _is_furniture(tag: str, attributes: str, inside: int) -> bool:
     if tag in SKIPPED or tag == "header" and not inside:
         return True
-    if tag in ("html", "body", "main") or not attributes:
+    if tag in ("html", "body", "main", "article") or not attributes:
         return False
-    return any(FURNITURE.search(next(filter(None, m.groups()), "")) for m in _NAMES.finditer(attributes))
+    return any(FURNITURE.fullmatch(name) for m in _NAMES.finditer(attributes)
+               for name in next(filter(None, m.groups()), "").split())
 
 
 def page_blocks(page: str) -> list[tuple[str, int, bool]]:
     """(text, characters in links, inside an article) of each block outside page furniture."""
     page = _HIDDEN.sub(" ", page)
+    opened: set[int] = set()
+    while True:
+        blocks, left_out = _read_blocks(page, opened)
+        largest = max(left_out, key=left_out.get, default=None)
+        others = sum(left_out.values()) + sum(len(text) for text, _, _ in blocks)
+        if largest is None or 2 * left_out[largest] <= others or any(inside for _, _, inside in blocks):
+            return blocks
+        opened.add(largest)
+
+
+def _read_blocks(page: str, opened: set[int]) -> tuple[list[tuple[str, int, bool]], dict[int, int]]:
+    """The blocks, and the characters in each element left out for its names, by its place.
+
+    Elements at the places in ``opened`` are read in spite of their names.
+    """
+    left_out: dict[int, int] = {}
     blocks: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
     links = inside = 0
     skipped, depth = "", 0  # the element being left out, and how many of its name are open
+    place = -1  # where it starts, if its names are the reason
 
     def close() -> None:
         nonlocal parts, linked
@@ -89,6 +110,8 @@ def page_blocks(page: str) -> list[tuple[str, int, bool]]:
             parts.append(text)
             if links:
                 linked.append(text)
+        elif place >= 0:
+            left_out[place] = left_out.get(place, 0) + len(" ".join(text.split()))
 
     at = 0
     for tag in _TAG.finditer(page):
@@ -115,13 +138,14 @@ def page_blocks(page: str) -> list[tuple[str, int, bool]]:
             links = 0 if ends else 1
         if name in VOID:
             continue
-        if not ends and _is_furniture(name, tag[3], inside):
+        if not ends and _is_furniture(name, "" if tag.start() in opened else tag[3], inside):
             skipped, depth = name, 1
+            place = -1 if _is_furniture(name, "", inside) else tag.start()
         elif name in ("article", "main"):
             inside = max(0, inside + (-1 if ends else 1))
     add(page[at:])
     close()
-    return blocks
+    return blocks, left_out
 
 
 def _first_label(text: str, linked: int, inside: bool) -> bool | None:

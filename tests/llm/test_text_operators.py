@@ -159,6 +159,9 @@ ARTICLE = "It is the first part of a text that has the words of any language in
      f"Title\n\nOne two three\n\n{ARTICLE}"),
     (f"<div class=ad>Buy it<div>now</div></div><p>{ARTICLE}</p><p>Short.</p><p>{ARTICLE}</p><script>'</p>'</script>"
      "<p><a href=x>One link</a></p><footer>The end", f"{ARTICLE}\n\nShort.\n\n{ARTICLE}"),
+    (f"<article class='post category-social tag-search'><p>{ARTICLE}</article>", ARTICLE),
+    (f"<div class='content has-sidebar'><p>{ARTICLE}</div><div class='widget-area'>{ARTICLE[:80]}</div>", ARTICLE),
+    (f"<p>Title</p><div class='sidebar-right'><p>{ARTICLE}</p><nav>Home</nav></div>", f"Title\n\n{ARTICLE}"),
     ("<div id='cookie-banner'>We use cookies<article><p>Text</p></article>", "Text"),
 ])
 def test_page_text(page, text):
