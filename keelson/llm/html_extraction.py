@@ -5,7 +5,9 @@ asides, scripts and elements whose class, id or role names such a part are left
 out; of the latter not articles, nor, on a page without an article, elements that
 hold most of its text.  The first pass classifies the others by link density, length and
 stop-word density; a block inside an ``article`` or ``main`` element counts as
-text unless it is mostly links.  Short blocks without a clear sign stay
+text unless it is mostly links.  Languages differ in how many stop words they
+use, so a page whose paragraphs hold few gets lower bounds, and in a language
+without a list length and link density decide.  Short blocks without a clear sign stay
 undecided.  The second pass gives them the label of their nearest decided
 neighbours: text only if both sides, or the only side, are text.
 
@@ -29,7 +31,10 @@ MAX_LINK_DENSITY = 0.33
 SHORT_CHARS, LONG_CHARS = 70, 200
 LOW_STOP_WORDS, HIGH_STOP_WORDS = 0.2, 0.3
 
-# Frequent function words of English, German, French and Spanish.
+KNOWN_STOP_WORDS = 0.1  # a page with a smaller share is in none of the languages below
+
+# Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish, Polish, Czech,
+# Turkish, Russian, Ukrainian, Arabic and Persian.
 STOP_WORDS = frozenset("""
 a an and are as at be been but by for from had has have he her his i in is it its not of on or she that the their
 they this to was we were which will with you
@@ -39,6 +44,18 @@ au aux avec ce ces cette dans de des du elle en est et il ils je la le les leur
 que qui sa se ses son sont sur un une vous
 al como con de del el ella en era es esta está fue ha la las lo los más no o para pero por que se ser si sin sobre su
 sus también un una y ya
+anche che ci come da dal dei del della delle di è gli ha hanno i il in la le lo ma nel nella non per più si sono su tra
+ao aos as com da das do dos e ela ele em foi isso mais mas na nas não nos os ou pela pelo seu sua são também um uma
+aan bij dat de deze die door een en het hij ik is maar met naar niet of om ook op te tot uit van voor was wordt ze zijn
+att av den det efter en ett från för han har hon i inte jag kan med men och om på sig som till var vi är
+ale była było był czy dla do go i ich jak jako jest już lub na nie od oraz po przez przy się są tak tego to tym w we z ze że
+aby ale byl být co ho jako je jeho jsem jsou k když na nebo o od po pro při s se si tak v ve z za že
+ama bir bu çok da daha de değil gibi her için ile ise kadar ne olan olarak sonra var ve veya ya
+а без бы был была были было в вы для до его ее её если еще ещё же за и из или им их к как когда ко мы на не него но о об
+он она они от по под при с со так то только ты у уже что чтобы это этот я
+або але був була було в від він вона вони до є з за й і із її його на не по про та так у це цей що щоб як які який
+أن أو إلى التي الذي الى ان بعد بين ثم على عن في قد كان كانت لا لم ما مع من هذا هذه هو هي و
+از است این آن با برای به بود تا در را که می و یا
 """.split())
 
 # Elements whose text is no part of the page's text.
@@ -148,8 +165,24 @@ def _read_blocks(page: str, opened: set[int]) -> tuple[list[tuple[str, int, bool
     return blocks, left_out
 
 
-def _first_label(text: str, linked: int, inside: bool) -> bool | None:
-    """True for text, False for furniture, None if the block alone doesn't tell."""
+def _stop_words(text: str) -> tuple[int, int]:
+    """How many words are stop words, and how many there are."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words), len(words)
+
+
+def _usual_density(blocks: list[tuple[str, int, bool]]) -> float:
+    """The share of stop words in the page's paragraphs."""
+    counts = [_stop_words(text) for text, linked, _ in blocks
+              if len(text) >= SHORT_CHARS and linked <= MAX_LINK_DENSITY * len(text)]
+    return sum(c[0] for c in counts) / max(1, sum(c[1] for c in counts))
+
+
+def _first_label(text: str, linked: int, inside: bool, usual: float) -> bool | None:
+    """True for text, False for furniture, None if the block alone doesn't tell.
+
+    ``usual`` is the share of stop words in the page's paragraphs.
+    """
     if linked > MAX_LINK_DENSITY * len(text) and not (inside and linked < len(text)):
         return False
     if inside:
@@ -158,8 +191,10 @@ def _first_label(text: str, linked: int, inside: bool) -> bool | None:
         return False
     if len(text) < SHORT_CHARS:
         return False if linked else None
-    words = text.lower().split()
-    density = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    if usual < KNOWN_STOP_WORDS:
+        return True
+    found, words = _stop_words(text)
+    density = found / words / min(1, usual / HIGH_STOP_WORDS)
     if density >= HIGH_STOP_WORDS or density >= LOW_STOP_WORDS and len(text) >= LONG_CHARS:
         return True
     return None if density >= LOW_STOP_WORDS else False
@@ -168,7 +203,8 @@ def _first_label(text: str, linked: int, inside: bool) -> bool | None:
 def main_text(page: str | None) -> str:
     """The text blocks of a page, joined by empty lines."""
     blocks = page_blocks(page or "")
-    labels = [_first_label(*block) for block in blocks]
+    usual = _usual_density(blocks) if not all(inside for _, _, inside in blocks) else 1.0
+    labels = [_first_label(*block, usual) for block in blocks]
 
     def nearest(order: range) -> list[bool | None]:
         found, last = [None] * len(labels), None

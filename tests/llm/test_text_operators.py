@@ -61,7 +61,8 @@ def test_copies_may_repeat_a_passage_more_often(spark):
 
 
 def test_rows_without_id_stay_and_repeated_deliveries_go(spark):
-    rows = [(None, "a b c"), (None, "a b c"), (None, None), (1, "a b c"), (1, "a b c"), (2, "A, b, c"), (3, None), (3, None)]
+    rows = [(None, "a b c"), (None, "a b c"), (None, None), (1, "a b c"), (1, "a b c"), (2, "A, b, c"), (3, None),
+            (3, None)]
     kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [*rows[:4], rows[6]]))
 
@@ -152,6 +153,18 @@ def test_licence_notices_equal_every_comparison(spark):
 ARTICLE = "It is the first part of a text that has the words of any language in it, and that is enough to be kept."
 
 
+@pytest.mark.parametrize("paragraph", [
+    "Вчера вечером жители небольшого города собрались на площади, чтобы обсудить новый мост через реку и его стоимость.",
+    "Wczoraj wieczorem mieszkańcy miasteczka zebrali się na rynku, aby omówić budowę nowego mostu przez rzekę.",
+    "昨天晚上，小城的居民聚集在广场上，讨论横跨河流的新桥以及它的费用。市长说，工程将在明年春天开始，预计需要两年时间才能完成，届时两岸的居民往来将更加方便。",
+    "اجتمع سكان المدينة الصغيرة مساء أمس في الساحة لمناقشة الجسر الجديد فوق النهر وتكلفته وموعد البدء في بنائه.",
+    "Tegnap este a kisváros lakói összegyűltek a téren, hogy megvitassák az új híd építését és annak várható költségeit.",
+])
+def test_paragraphs_of_many_languages_are_text(paragraph):
+    page = f"<div><a href=x>{paragraph}</a></div><p>{paragraph}</p><p>{paragraph}</p>"
+    assert main_text(page) == f"{paragraph}\n\n{paragraph}"
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<p>", ""), ("plain &amp; short", "plain & short"),
     (f"<nav><a href=x>Home</a></nav><article><h1>Title</h1><p><b>One&nbsp;\n two<br>three<p>{ARTICLE}</article>"
