@@ -8,12 +8,18 @@ least s is only possible between sizes a and b with a * s / (2 - s) <= b
 texts that hold none of a few words from the templates are put aside: the words
 are chosen so that no match can do without all of them.
 
+Notices that are wrapped over lines or stand within a longer line are found as
+passages: from every word pair that a template holds, as many words as the
+template has, across line ends.  Passages give way to lines found by themselves
+and to better passages that they overlap.
+
 Null and empty texts hold no notice; ties go to the first template.  All of it
 runs as SQL functions inside the JVM.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -100,9 +106,48 @@ def _holds_any(text: Column, words: list[str]) -> Column:
     return F.exists(F.array(F.lower(text)), lambda low: reduce(or_, (low.contains(w) for w in words), F.lit(False)))
 
 
+def _passages(documents: DataFrame, known: list[tuple[int, str, list[str]]], spans: list[int],
+              similarity: float) -> DataFrame:
+    """Passages of (doc, key, body) that reach the similarity with a template, overlapping ones included."""
+    spark, least = documents.sparkSession, similarity / (2 - similarity)
+    table = spark.createDataFrame([(b, i, n, len(bigrams), span) for (i, n, bigrams), span in zip(known, spans)
+                                   for b in bigrams], "bigram string, place int, licence string, size int, span int")
+    words = F.flatten(F.transform(F.split("body", "\n", -1), lambda x, i: F.transform(
+        F.filter(_words(x), lambda w: w != ""), lambda w: F.struct((i + 1).alias("line"), w.alias("word")))))
+    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.struct(
+        a["line"].alias("line"), F.concat_ws(" ", a["word"], b["word"]).alias("bigram")))
+    hits = (documents.withColumn("words", words).select("doc", "key", F.posexplode(pairs).alias("at", "pair"))
+            .select("doc", "key", "at", "pair.line", "pair.bigram").join(F.broadcast(table), "bigram")
+            .groupBy("doc", "key", "place", "licence", "size", "span")
+            .agg(F.sort_array(F.collect_set(F.struct("at", "line", "bigram"))).alias("hits"))
+            .where(F.size(F.array_distinct("hits.bigram")) >= F.col("size") * least))
+    runs = hits.withColumn("run", F.explode(F.transform("hits", lambda h: F.filter(
+        "hits", lambda x: (x["at"] >= h["at"]) & (x["at"] < h["at"] + F.col("span"))))))
+    first, last = F.col("run")[0], F.element_at("run", -1)
+    shared = F.size(F.array_distinct("run.bigram"))
+    pairs_held = shared + F.col("span") - F.size("run")
+    return (runs.select("doc", "key", first["line"].alias("line"), "licence",
+                        (2 * shared / (pairs_held + F.col("size"))).alias("score"), (-F.col("place")).alias("place"),
+                        first["at"].alias("start"), last["at"].alias("end"), last["line"].alias("last_line"))
+            .where(F.col("score") >= similarity))
+
+
+def _without_overlaps(notices: DataFrame) -> DataFrame:
+    """Lines found by themselves (no ``start``), and the best passages that overlap neither them nor each other."""
+    one = F.struct("score", "place", "start", "end", "line", "last_line", "licence")
+    rows = notices.groupBy("doc", "key").agg(F.collect_list(F.when(F.col("start").isNull(), one)).alias("lines"),
+                                             F.collect_list(F.when(F.col("start").isNotNull(), one)).alias("passages"))
+    free = F.filter("passages", lambda p: ~F.exists("lines", lambda x: (x["line"] == 0) | x["line"].between(
+        p["line"], p["last_line"])))
+    best = F.aggregate(F.sort_array(free, asc=False), F.slice("passages", 1, 0), lambda kept, p: F.when(
+        F.exists(kept, lambda k: (k["start"] <= p["end"]) & (p["start"] <= k["end"])), kept).otherwise(
+        F.concat(kept, F.array(p))))
+    return rows.select("doc", F.inline(F.concat("lines", best)))
+
+
 def find_licences(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   templates: list[tuple[str, str]] | None = None, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per notice: document, line (0 for a whole text of several lines), licence and score."""
+    """One row per notice: document, (first) line, licence and score; line 0 is a whole text of several lines."""
     known = _prepared(documents.sparkSession, templates or TEMPLATES)
     least, most = similarity / (2 - similarity), (2 - similarity) / similarity
     lines = F.split(F.col(text), "\n", -1)
@@ -112,8 +157,8 @@ def find_licences(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     # Distinct bigrams can't outnumber the words, so few words rule out every template.
     sizes = [len(bigrams) for _, _, bigrams in known]
     telling = _telling_words(known, similarity)
-    found = (documents.where(_holds_any(F.col(text), telling))
-             .select(F.col(doc_id).alias("doc"), F.inline(units)).where(_holds_any(F.col("body"), telling))
+    likely = documents.where(_holds_any(F.col(text), telling))
+    found = (likely.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("key"), F.inline(units)).where(_holds_any(F.col("body"), telling))
              .withColumn("words", _words(F.col("body"))).where(F.size("words") > min(sizes) * least)
              .withColumn("bigrams", _bigrams(F.col("words")))
              .where(F.size("bigrams").between(min(sizes) * least, max(sizes) * most)))
@@ -125,8 +170,12 @@ def find_licences(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
         return F.when(fits, F.struct(dice.alias("score"), F.lit(-place).alias("place"), F.lit(licence).alias("licence")))
 
     best = F.array_max(F.array(*(score(*t) for t in known)))
-    return (found.withColumn("best", best).where(F.col("best.score") >= similarity)
-            .select(F.col("doc").alias(doc_id), "line", "best.licence", "best.score"))
+    lines_found = (found.withColumn("best", best).where(F.col("best.score") >= similarity)
+                   .select("doc", "key", "line", "best.licence", "best.score", "best.place"))
+    spans = [len(re.findall(r"[^\W_]+", wording)) - 1 for _, wording in templates or TEMPLATES]
+    bodies = likely.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("key"), F.col(text).alias("body"))
+    notices = lines_found.unionByName(_passages(bodies, known, spans, similarity), allowMissingColumns=True)
+    return _without_overlaps(notices).select(F.col("doc").alias(doc_id), "line", "licence", "score")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,6 +126,17 @@ def test_licence_notices(spark):
     assert all(0.8 <= r.score <= 1 for r in rows)
 
 
+def test_licence_notices_within_and_across_lines(spark):
+    grant = licence_scan.TEMPLATES[3][1].split()
+    wrapped = "\n".join(" ".join(grant[i:i + 11]) for i in range(0, len(grant), 11))
+    texts = [f"MIT License\n\nCopyright (c) the authors\n\n{wrapped}\n\nThe above copyright notice shall be included.\n"
+             + sentence(random.Random(2), 120),
+             "First line\nOur data set is released under the MIT License and may be used by anyone.",
+             "The driver's license was released under the bridge."]
+    rows = licence_scan.find_licences(frame(spark, texts)).collect()
+    assert {(r.doc_id, r.line, r.licence) for r in rows} == {(0, 5, "MIT"), (1, 2, "MIT")} and len(rows) == 2
+
+
 def test_licence_notices_equal_every_comparison(spark):
     rnd = random.Random(4)
     texts = []
@@ -144,7 +155,15 @@ def test_licence_notices_equal_every_comparison(spark):
         return max(2 * len(own & known) / (len(own) + len(known)) for known in templates)
 
     templates = [pairs(wording) for _, wording in licence_scan.TEMPLATES]
-    expected = {i: best(t) for i, t in enumerate(texts) if best(t) >= 0.8}
+    sizes = [len(words(wording)) for _, wording in licence_scan.TEMPLATES]
+
+    def best_passage(text):
+        own = words(text)
+        return max((2 * len(held & known) / (len(held) + len(known)) for known, size in zip(templates, sizes)
+                    for i in range(len(own) - size + 1) for held in [pairs(" ".join(own[i:i + size]))]), default=0)
+
+    scores = [best(t) if best(t) >= 0.8 else best_passage(t) for t in texts]
+    expected = {i: score for i, score in enumerate(scores) if score >= 0.8}
     found = licence_scan.find_licences(frame(spark, texts)).collect()
     assert {r.doc_id: r.score for r in found} == pytest.approx(expected)
     assert 0 < len(expected) < len(texts)
