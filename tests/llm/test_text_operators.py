@@ -46,7 +46,7 @@ def test_crowded_buckets_are_compared_to_the_end(spark):
     single = [f"{page} {sentence(rnd, 30)}" for _ in range(12)]
     pairs = [f"{page} {sentence(rnd, 30)}" for _ in range(8)]
     texts = [*single, *pairs, *(f"{text} new" for text in pairs)]
-    got = near_duplicates.duplicate_classes(frame(spark, texts), bands=3, rows=1)
+    got = near_duplicates.duplicate_classes(frame(spark, texts), bands=1, rows=1)
     assert {r.doc_id: r.class_id for r in got.collect()} == {i: i if i < 20 else i - 8 for i in range(28)}
 
 
