@@ -25,7 +25,7 @@ from keelson.session import scratch_path
 
 KEY = "PassengerId"
 FIT_ROWS = 20_000
-TREES_PER_TASK = 50
+TREES_PER_TASK = 100
 ROWS_PER_BLOCK = 10_000
 TREES = ("forest int, first_tree int, root array<int>, feature array<int>, threshold array<double>, "
          "left array<int>, depth array<int>, counts array<float>, importance array<double>")
@@ -89,7 +89,7 @@ def grow_forests(spark: SparkSession, sample: pd.DataFrame, features: list[str],
 
 
 def _nodes(row) -> Nodes:
-    counts = np.asarray(row.counts, float).reshape(-1, len(row.feature))
+    counts = np.asarray(row.counts, np.float32).reshape(-1, len(row.feature))
     return Nodes(*(np.asarray(a) for a in (row.root, row.feature, row.threshold, row.left, row.depth)), counts)
 
 
@@ -103,6 +103,10 @@ def score_forests(rows: DataFrame, trees: DataFrame, features: list[str], keep:
                        *(F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)))
     trees = trees.drop("importance").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     names = [f"x{i}" for i in range(len(features))]
+    # A stated number of partitions: small tables with much work are not merged into few tasks.
+    spark = rows.sparkSession
+    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * spark.sparkContext.defaultParallelism)
+    rows, trees = (side.repartition(slices, "forest", "block") for side in (rows, trees))
 
     def score(part: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
         x = part[names].to_numpy()
@@ -198,10 +202,10 @@ class ForestModel:
 
 
 def fold_forests(rows: DataFrame, features: list[str], k: int, trees: int = 100,
-                 settings: TreeSettings = TreeSettings(), fold: str = "fold") -> DataFrame:
+                 settings: TreeSettings = TreeSettings(), fold: str = "fold", limit: int = FIT_ROWS) -> DataFrame:
     """(fold, id, Survived, prob_survived, predicted): every row scored by the
     forest fitted on the other folds."""
-    sample = labelled_sample(rows, features, extra=[fold])
+    sample = labelled_sample(rows, features, extra=[fold], limit=limit)
     forests = [Forest(trees, settings, np.flatnonzero(sample[fold] != f)) for f in range(k)]
     path = scratch_path(rows.sparkSession, "fold-forests")
     grow_forests(rows.sparkSession, sample, features, forests).write.parquet(path)

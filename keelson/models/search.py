@@ -1,106 +1,78 @@
-"""Forest grid search on shared stratified folds.
-
-Candidates that MLlib cannot tell apart (same criterion and the same
-``minInstancesPerNode`` after translating ``min_samples_split``) share their
-fits.  Forests of different sizes are built from disjoint seeded chunks:
-a forest of n trees is the first chunks summing to n, and its probability
-is the size-weighted mean of the chunks' probabilities.  So each (setting,
-fold) grows only as many trees as its largest candidate.  Independent
-(setting, fold) fits run concurrently; each fit is distributed.
+"""Forest grid search: each forest is grown once and read at every size.
+
+Candidates that differ only in ``n_estimators`` and ``min_samples_split`` are
+cuts of the same forest, so a grid needs one forest per criterion, leaf size
+and fold, with as many trees as its largest candidate.  Forests grow to full
+depth on about ``SEARCH_ROWS`` labelled rows per fit; every held-out row is
+scored.
 """
 
 from __future__ import annotations
 
 import statistics
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.models import learners
-
-# Depth of the search forests: the grid fixes no depth, and a bounded one
-# keeps hundreds of fits tractable.
-GRID_DEPTH = 8
-PARALLEL = 8
-
-
-def _vec(df: DataFrame, features: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep") \
-        .transform(df).withColumn("label", F.col("Survived").cast("double"))
-
-
-def settings(grid: list[dict]) -> dict[tuple, list[int]]:
-    """(criterion, min instances) -> sorted distinct forest sizes."""
-    out: dict[tuple, set] = {}
-    for c in grid:
-        key = (c["criterion"], learners.min_instances(c["min_samples_leaf"], c["min_samples_split"]))
-        out.setdefault(key, set()).add(int(c["n_estimators"]))
-    return {k: sorted(v) for k, v in out.items()}
-
-
-def chunked_forest_probabilities(part: DataFrame, held: DataFrame, features: list[str], criterion: str,
-                                 min_inst: int, sizes: list[int], depth: int, seed: int,
-                                 max_features: str = "sqrt") -> tuple[DataFrame, DataFrame]:
-    """Held-out rows with ``__prob{j}``, the class-1 probability of the forest
-    of ``sizes[j]`` trees, grown in chunks; also the cached training vectors,
-    which the caller unpersists once the probabilities are used."""
-    chunks = [b - a for a, b in zip([0] + sizes[:-1], sizes)]
-    tr, te = _vec(part, features).cache(), _vec(held, features)
-    for i, size in enumerate(chunks):
-        est = learners.forest(size, criterion, min_inst, 2, max_features, depth, seed=seed + 7919 * i)
-        model = est.fit(tr)
-        model.setProbabilityCol(f"__p{i}").setRawPredictionCol(f"__r{i}").setPredictionCol(f"__y{i}")
-        te = model.transform(te).withColumn(f"__w{i}", learners.class1_probability(f"__p{i}") * size) \
-            .drop(f"__p{i}", f"__r{i}", f"__y{i}")
-    probs = {f"__prob{j}": sum((F.col(f"__w{i}") for i in range(j + 1)), F.lit(0.0)) / F.lit(float(n))
-             for j, n in enumerate(sizes)}
-    return te.withColumns(probs).drop(*[f"__w{i}" for i in range(len(chunks))]), tr
-
-
-def chunked_forest_accuracy(part: DataFrame, held: DataFrame, features: list[str], criterion: str,
-                            min_inst: int, sizes: list[int], depth: int, seed: int) -> dict[int, float]:
-    """Held-out accuracy of the forest of each size, grown in chunks."""
-    te, tr = chunked_forest_probabilities(part, held, features, criterion, min_inst, sizes, depth, seed)
-    aggs = [F.avg(((F.col(f"__prob{j}") > 0.5).cast("double") == F.col("label")).cast("double")).alias(f"a{j}")
-            for j in range(len(sizes))]
-    row = te.agg(*aggs).first()
-    tr.unpersist()
-    return {n: row[f"a{j}"] for j, n in enumerate(sizes)}
-
-
-def score_grid(folded: DataFrame, features: list[str], grid: list[dict], k: int, fold_col: str = "fold",
-               depth: int = GRID_DEPTH, seed: int = 1, parallel: int = PARALLEL) -> list[dict]:
-    """Every candidate with its k fold accuracies, mean and population std."""
-    setting_sizes = settings(grid)
-    tasks = [(key, f) for key in setting_sizes for f in range(k)]
-
-    def run(task):
-        (criterion, min_inst), f = task
-        part = folded.where(F.col(fold_col) != f)
-        held = folded.where(F.col(fold_col) == f)
-        return task, chunked_forest_accuracy(part, held, features, criterion, min_inst,
-                                             setting_sizes[(criterion, min_inst)], depth, seed)
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        results = dict(pool.map(run, tasks))
-    out = []
+from keelson.models.forests import FIT_ROWS, Cut, Forest, ForestModel, grow_forests, labelled_sample, score_forests
+from keelson.models.tree_growth import TreeSettings
+from keelson.session import scratch_path
+
+SEARCH_ROWS = 1_000
+
+
+def tree_settings(candidate: dict, seed: int = 1) -> TreeSettings:
+    return TreeSettings(candidate["criterion"], int(candidate["min_samples_leaf"]),
+                        int(candidate["min_samples_split"]), seed=seed)
+
+
+def held_out_accuracies(rows: DataFrame, features: list[str], settings: Sequence[TreeSettings], trees: int,
+                        cuts: Sequence[Cut], k: int, fold: str = "fold",
+                        fit_rows: int = SEARCH_ROWS) -> np.ndarray:
+    """Accuracy on each held-out fold, by setting, cut and fold.
+
+    ``fold`` numbers the folds from 0; rows without one take no part."""
+    spark, rows = rows.sparkSession, rows.where(F.col(fold).isNotNull())
+    sample = labelled_sample(rows, features, extra=[fold], limit=fit_rows * k // (k - 1))
+    forests = [Forest(trees, s, np.flatnonzero(sample[fold] != f)) for f in range(k) for s in settings]
+    path = scratch_path(spark, "searched-forests")
+    grow_forests(spark, sample, features, forests).write.parquet(path)
+    first = (F.col(fold) * len(settings)).cast("int")
+    asked = rows.withColumn("forest", F.explode(F.sequence(first, first + len(settings) - 1)))
+    scored = score_forests(asked, spark.read.parquet(path), features, ["Survived"], cuts)
+    right = [F.avg(((F.col("probabilities")[j] > 0.5).cast("int") == F.col("Survived")).cast("double"))
+             for j in range(len(cuts))]
+    result = np.full((len(settings), len(cuts), k), np.nan)
+    for row in scored.groupBy("forest").agg(F.array(*right).alias("accuracy")).collect():
+        result[row.forest % len(settings), :, row.forest // len(settings)] = row.accuracy
+    return result
+
+
+def score_grid(rows: DataFrame, features: list[str], grid: list[dict], k: int, fold: str = "fold", seed: int = 1,
+               fit_rows: int = SEARCH_ROWS) -> list[dict]:
+    """Every candidate with its k fold accuracies, their mean and population std."""
+    settings = sorted({(c["criterion"], int(c["min_samples_leaf"])) for c in grid})
+    cuts = sorted({(int(c["n_estimators"]), int(c["min_samples_split"])) for c in grid})
+    accuracy = held_out_accuracies(rows, features, [TreeSettings(*s, seed=seed) for s in settings],
+                                   max(n for n, _ in cuts), [Cut(*c) for c in cuts], k, fold, fit_rows)
+    scored = []
     for c in grid:
-        key = (c["criterion"], learners.min_instances(c["min_samples_leaf"], c["min_samples_split"]))
-        accs = [results[(key, f)][int(c["n_estimators"])] for f in range(k)]
-        out.append({**c, "fold_accuracies": accs, "mean_accuracy": statistics.fmean(accs),
-                    "std_accuracy": statistics.pstdev(accs)})
-    return out
+        folds = accuracy[settings.index((c["criterion"], int(c["min_samples_leaf"]))),
+                         cuts.index((int(c["n_estimators"]), int(c["min_samples_split"])))].tolist()
+        scored.append({**c, "fold_accuracies": folds, "mean_accuracy": statistics.fmean(folds),
+                       "std_accuracy": statistics.pstdev(folds)})
+    return scored
 
 
 def best_candidate(scored: list[dict]) -> dict:
     """Highest mean accuracy; ties to the lowest candidate id."""
-    return sorted(scored, key=lambda c: (-c["mean_accuracy"], c["candidate_id"]))[0]
+    return min(scored, key=lambda c: (-c["mean_accuracy"], c["candidate_id"]))
 
 
-def refit(train: DataFrame, features: list[str], candidate: dict, depth: int = GRID_DEPTH, seed: int = 1):
-    """The candidate's forest on all given rows (seeded)."""
-    est = learners.forest(candidate["n_estimators"], candidate["criterion"], candidate["min_samples_leaf"],
-                          candidate["min_samples_split"], "sqrt", depth, seed=seed)
-    return est.fit(_vec(train, features))
+def refit(train: DataFrame, features: list[str], candidate: dict, seed: int = 1, path: str | None = None,
+          limit: int = FIT_ROWS) -> ForestModel:
+    """The candidate's forest on the training rows, saved under ``path``."""
+    return ForestModel.fit(train, features, int(candidate["n_estimators"]), tree_settings(candidate, seed),
+                           limit=limit, path=path)

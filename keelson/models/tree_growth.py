@@ -67,8 +67,9 @@ class Nodes:
     def values(self, min_split: int = 2, max_depth: int = 60) -> np.ndarray:
         """Class shares (class first) that a row ending in each node gets when nodes
         with fewer than ``min_split`` rows, or at ``max_depth``, are not split."""
-        size = self.counts.sum(axis=0)
-        shares, stopped = self.counts / size, (size < min_split) | (self.depth >= max_depth)
+        counts = self.counts.astype(float)
+        size = counts.sum(axis=0)
+        shares, stopped = counts / size, (size < min_split) | (self.depth >= max_depth)
         inner = np.flatnonzero(self.feature >= 0)
         for depth in range(int(self.depth.max(initial=0))):
             at = inner[self.depth[inner] == depth]
@@ -79,19 +80,28 @@ class Nodes:
 
     def leaves(self, x: np.ndarray) -> np.ndarray:
         """The leaf of every tree (first axis) that each row of ``x`` reaches."""
-        node = np.repeat(self.root, len(x))
-        row = np.tile(np.arange(len(x)), len(self.root))
-        going = np.flatnonzero(self.feature[node] >= 0)
-        while len(going):
-            at = node[going]
-            at = self.left[at] + (x[row[going], self.feature[at]] > self.threshold[at])
-            node[going] = at
-            going = going[self.feature[at] >= 0]
-        return node.reshape(len(self.root), len(x))
+        leaf = self.feature < 0  # a leaf leads to itself
+        feature = np.where(leaf, 0, self.feature).astype(np.int32)
+        threshold = np.where(leaf, np.inf, self.threshold)
+        left = np.where(leaf, np.arange(len(leaf)), self.left).astype(np.int32)
+        parts = [np.empty((len(self.root), 0), np.int32)]
+        for first in range(0, len(x), 500):  # few enough rows to stay in the cache
+            part = np.ascontiguousarray(x[first:first + 500])
+            reached = np.repeat(self.root.astype(np.int32), len(part))
+            place, node = np.arange(len(reached), dtype=np.int32), reached
+            row = np.tile(np.arange(len(part), dtype=np.int32) * x.shape[1], len(self.root))
+            while len(node):
+                for _ in range(3):
+                    node = left[node] + (part.ravel()[row + feature[node]] > threshold[node])
+                done = leaf[node]
+                reached[place[done]] = node[done]
+                node, place, row = node[~done], place[~done], row[~done]
+            parts.append(reached.reshape(len(self.root), -1))
+        return np.concatenate(parts, axis=1)
 
     def importances(self, n_features: int, criterion: str) -> np.ndarray:
         """Share of each tree's impurity decrease that each feature brings."""
-        impurity = -_purity(self.counts, criterion)
+        impurity = -_purity(self.counts.astype(float), criterion)
         inner = np.flatnonzero(self.feature >= 0)
         gain = impurity[inner] - impurity[self.left[inner]] - impurity[self.left[inner] + 1]
         tree = np.searchsorted(self.root, _roots(self)[inner])
@@ -122,30 +132,26 @@ class Bins:
     """Feature values as small integers in the same order."""
 
     def __init__(self, x: np.ndarray):
-        codes, self.low, self.high = [], [], []
-        for column in x.T:
+        codes = []
+        self.low, self.high = np.zeros((2, x.shape[1], MAX_BINS))
+        for f, column in enumerate(x.T):
             values = np.unique(column)
             if len(values) > MAX_BINS:
                 cuts = np.unique(np.sort(column)[np.arange(1, MAX_BINS) * len(column) // MAX_BINS])
                 code = np.searchsorted(cuts, column, "right")
                 used, code = np.unique(code, return_inverse=True)
                 groups = np.searchsorted(cuts, values, "right")
-                self.low.append(values[np.searchsorted(groups, used, "left")])
-                self.high.append(values[np.searchsorted(groups, used, "right") - 1])
+                self.low[f, :len(used)] = values[np.searchsorted(groups, used, "left")]
+                self.high[f, :len(used)] = values[np.searchsorted(groups, used, "right") - 1]
             else:
                 code = np.searchsorted(values, column)
-                self.low.append(values)
-                self.high.append(values)
+                self.low[f, :len(values)] = self.high[f, :len(values)] = values
             codes.append(code)
-        self.codes = np.stack(codes, axis=1).astype(np.int64)
+        self.codes = np.stack(codes, axis=1).astype(np.int32)
 
     def between(self, feature: np.ndarray, code: np.ndarray, following: np.ndarray) -> np.ndarray:
         """The middle between a bin and the next one that a node holds."""
-        result = np.empty(len(feature))
-        for f in np.unique(feature):
-            at = feature == f
-            result[at] = (self.high[f][code[at]] + self.low[f][following[at]]) / 2
-        return result
+        return (self.high[feature, code] + self.low[feature, following]) / 2
 
 
 def draws(keys: np.ndarray, tree: int, settings: TreeSettings) -> np.ndarray:
@@ -162,17 +168,20 @@ class _Level:
 
     def __init__(self, starts: np.ndarray, rows: np.ndarray, load: np.ndarray, classes: int):
         self.starts, self.rows, self.load, self.classes = starts, rows, load, classes
-        self.node = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(rows))))
+        self.load_bits = 4 + (classes - 1).bit_length()
+        wide = len(starts) * MAX_BINS << self.load_bits >= 1 << 31  # short integers halve the traffic
+        self.node = np.repeat(np.arange(len(starts), dtype=np.int64 if wide else np.int32),
+                              np.diff(np.append(starts, len(rows))))
         ends = np.append(starts[1:], len(rows)) - 1
         sums = self.running_sums(load, ends)
         self.counts = np.diff(sums, axis=1, prepend=0)
 
     def running_sums(self, load: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Sums of the weights up to each of the places ``at``, one line per class."""
-        weight, y = load & 15, load >> 4 & 15
-        if self.classes == 2:  # both sums in one pass, in the halves of an integer
-            sums = np.cumsum(weight << (y << 5))[at]
-            return np.stack([sums & 0xFFFFFFFF, sums >> 32]).astype(float)
+        weight, y = load & 15, load >> 4 & (1 << self.load_bits - 4) - 1
+        if self.classes == 2:
+            ones = np.cumsum(weight * y, dtype=np.int32)[at]
+            return np.stack([np.cumsum(weight, dtype=np.int32)[at] - ones, ones]).astype(float)
         return np.stack([np.cumsum(weight * (y == k))[at] for k in range(self.classes)]).astype(float)
 
 
@@ -182,9 +191,9 @@ def _best_thresholds(level: _Level, at: np.ndarray, feature: np.ndarray, bins: B
     node; ``at`` holds the rows of the nodes still looking."""
     node = level.node[at]
     code = bins.codes.ravel()[level.rows[at] * bins.codes.shape[1] + feature[node]]
-    order = (node * MAX_BINS + code) << 8 | level.load[at]  # class and weight ride along
+    order = (node * MAX_BINS + code) << level.load_bits | level.load[at]  # class and weight ride along
     order.sort()
-    key = order >> 8
+    key = order >> level.load_bits
     ends = np.append(np.flatnonzero(key[1:] != key[:-1]), len(key) - 1)
     sums = level.running_sums(order, ends)
     node, code = key[ends] // MAX_BINS, key[ends] % MAX_BINS
@@ -240,8 +249,8 @@ def grow_trees(x: np.ndarray, y: np.ndarray, keys: np.ndarray, trees: range, set
     for weight in weights:
         if not weight.any():
             weight[:] = 1  # a sample of very few rows may draw none
-    rows = np.concatenate([np.flatnonzero(w) for w in weights])
-    load = y[rows] << 4 | np.concatenate([w[w > 0] for w in weights])
+    rows = np.concatenate([np.flatnonzero(w) for w in weights]).astype(np.int32)
+    load = (y[rows] << 4 | np.concatenate([w[w > 0] for w in weights])).astype(np.int32)
     starts = np.cumsum([0, *(np.count_nonzero(w) for w in weights[:-1])])
     name = mixed(settings.seed, 1, np.arange(trees.start, trees.stop))
     parts, total, depth = [], 0, 0
@@ -252,7 +261,8 @@ def grow_trees(x: np.ndarray, y: np.ndarray, keys: np.ndarray, trees: range, set
         feature, threshold, best = np.full(n, -1), np.zeros(n), np.full(n, -np.inf)
         open_node = (size >= max(settings.min_samples_split, 2 * settings.min_samples_leaf)) \
             & (level.counts.max(axis=0) < size) & (depth < settings.max_depth)
-        order = np.argsort(mixed(settings.seed, 2, name[:, None], np.arange(n_features)), axis=1)
+        order = np.zeros((n, n_features), np.int32)
+        order[open_node] = np.argsort(mixed(settings.seed, 2, name[open_node, None], np.arange(n_features)), axis=1)
         for turn in range(n_features):
             looking = open_node if turn < wanted else open_node & (feature < 0)
             at = np.flatnonzero(looking[level.node])

@@ -14,34 +14,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators.folds import stratified_fold
 
-PARALLEL_FITS = 4
-
 
 def with_folds(train: DataFrame, k: int, label: str = "Survived", key: str = "PassengerId",
                name: str = "fold") -> DataFrame:
     return stratified_fold(train, label, key, k, name)
-
-
-def fold_predictions(make_and_fit, folded: DataFrame, k: int, fold_col: str = "fold",
-                     parallel: int = PARALLEL_FITS) -> list[DataFrame]:
-    """For each fold f, fit on the other folds and predict fold f.
-
-    ``make_and_fit(train_df) -> model`` and the model's ``transform`` must
-    keep the key columns and give a ``prediction`` column."""
-    def one(f):
-        model = make_and_fit(folded.where(F.col(fold_col) != f))
-        return model.transform(folded.where(F.col(fold_col) == f))
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        return list(pool.map(one, range(k)))
-
-
-def fold_accuracy_table(predicted: list[DataFrame], fold_col: str = "fold", label: str = "label",
-                        pred: str = "prediction") -> DataFrame:
-    """(fold, rows, accuracy) of the held-out predictions."""
-    union = predicted[0]
-    for p in predicted[1:]:
-        union = union.unionByName(p)
-    return union.groupBy(fold_col).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg((F.col(label) == F.col(pred)).cast("double")).alias("accuracy"))

@@ -6,19 +6,23 @@ from __future__ import annotations
 import itertools
 import random
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from keelson.models import learners, search
+from keelson.models.forests import Cut, Forest, grow_forests, labelled_sample, score_forests
+from keelson.models.frame import assemble
+from keelson.models.tree_growth import TreeSettings
 from keelson.models.validation import with_folds
-from keelson.plans.passenger_ensembles import frames, fold_accuracy
 from keelson.plans.passenger_encoding import ORDINAL_FEATURES
-from keelson.session import scratch_path
-from keelson.sources.manifests import read_table
+from keelson.plans.passenger_ensembles import frames
+from keelson.session import path_exists, scratch_path
+from keelson.sources.manifests import all_passengers, read_table
 
-GRID_COLUMNS = ["candidate_id", "criterion", "min_samples_leaf", "min_samples_split", "n_estimators"]
+PARALLEL_SEARCHES = 3  # the small jobs of one search fill the gaps of another
 
 
 def grid_rows(spark: SparkSession, data_dir: str) -> list[dict]:
@@ -40,61 +44,106 @@ def forest_grid_search(spark: SparkSession, data_dir: str, k: int = 3, seed: int
                        model_path: str | None = None) -> DataFrame:
     """Every grid candidate scored by k-fold stratified accuracy and ranked;
     the best is refitted on all training passengers and saved."""
-    tr, _ = frames(spark, data_dir)
-    folded = with_folds(tr, k).cache()
-    scored = search.score_grid(folded, ORDINAL_FEATURES, grid_rows(spark, data_dir), k, seed=seed)
-    best = search.best_candidate(scored)
-    model = search.refit(tr, ORDINAL_FEATURES, best, seed=seed)
-    model.write().overwrite().save(model_path or scratch_path(spark, "grid-best-forest"))
+    tr = frames(spark, data_dir)[0].cache()
+    scored = search.score_grid(with_folds(tr, k).cache(), ORDINAL_FEATURES, grid_rows(spark, data_dir), k, seed=seed)
+    search.refit(tr, ORDINAL_FEATURES, search.best_candidate(scored), seed, model_path)
     return results_table(spark, scored)
 
 
 def nested_cross_validation(spark: SparkSession, data_dir: str, outer: int = 10, inner: int = 3,
-                            seed: int = 1) -> DataFrame:
-    """Held-out accuracy of the whole search: an inner grid search per outer fold."""
+                            seed: int = 1, store: str | None = None, refit_rows: int = 5_000) -> DataFrame:
+    """Held-out accuracy of the whole search: an inner grid search per outer fold,
+    whose best candidate is refitted on about ``refit_rows`` labelled rows.
+
+    Each finished outer fold is a table of its own under ``store``; a run that
+    finds some there goes on with the others."""
+    store = store or scratch_path(spark, "nested-folds")
     tr, _ = frames(spark, data_dir)
     folded = with_folds(tr, outer, name="outer").cache()
     grid = grid_rows(spark, data_dir)
-    rows = []
-    for f in range(outer):
-        part = folded.where(F.col("outer") != f).drop("outer")
+
+    def search_fold(f: int) -> None:
+        part = with_folds(folded.where(F.col("outer") != f), inner).cache()
+        best = search.best_candidate(search.score_grid(part, ORDINAL_FEATURES, grid, inner, seed=seed))
         held = folded.where(F.col("outer") == f)
-        inner_folded = with_folds(part, inner).cache()
-        best = search.best_candidate(search.score_grid(inner_folded, ORDINAL_FEATURES, grid, inner, seed=seed))
-        model = search.refit(part, ORDINAL_FEATURES, best, seed=seed)
-        pred = model.transform(search._vec(held, ORDINAL_FEATURES)) \
-            .select("PassengerId", F.col("prediction").cast("int").alias("Survived"))
-        rows.append((f, held.count(), int(best["candidate_id"]), fold_accuracy(pred, held)))
-        inner_folded.unpersist()
-    return spark.createDataFrame(rows, "fold int, rows bigint, candidate_id bigint, accuracy double")
+        model = search.refit(part, ORDINAL_FEATURES, best, seed, limit=refit_rows)
+        predicted = model.predict(held, [F.col("Survived").alias("label")])
+        right = F.avg((F.col("label") == F.col("Survived")).cast("double"))
+        predicted.agg(F.lit(f).alias("fold"), F.count(F.lit(1)).alias("rows"),
+                      F.lit(int(best["candidate_id"])).cast("long").alias("candidate_id"), right.alias("accuracy")) \
+            .write.parquet(paths[f])
+        part.unpersist()
+
+    paths = [f"{store}/outer-{f}" for f in range(outer)]
+    missing = [f for f, path in enumerate(paths) if not path_exists(spark, f"{path}/_SUCCESS")]
+    with ThreadPoolExecutor(max_workers=PARALLEL_SEARCHES) as pool:
+        list(pool.map(search_fold, missing))
+    return spark.read.parquet(*paths)
 
 
-# Named feature subsets of the ordinal table plus class flags.
+PORT = ["Embarked_C", "Embarked_S"]
+AGE_CLASSES = ["AgeClass_1", "AgeClass_3"]
+OUTER_CLASSES = ["Pclass_1", "Pclass_3"]
+DECKS = [f"Cabin_Letter_{deck}" for deck in "ABCDEFn"]
+FARE_FAMILY_SEX = ["Fare", "FamilySize", "Sex"]
+
+# Named feature subsets, from two features to fifteen.
 FEATURE_SUBSETS = {
-    "fare_len_class_sex": ["Fare", "Ticket_Len", "Pclass", "Sex"],
+    "fare_name_sex_class": ["Fare", "Name_Len", "Sex", *OUTER_CLASSES],
     "age_sex": ["Age", "Sex"],
-    "age_sex_class": ["Age", "Sex", "Pclass"],
-    "age_sex_class_family": ["Age", "Sex", "Pclass", "FamilySize"],
-    "sex_fare": ["Sex", "Fare"],
-    "sex_fare_family": ["Sex", "Fare", "FamilySize"],
-    "sex_fare_family_13": ["Sex", "Fare", "FamilySize", "Pclass_1", "Pclass_3"],
-    "sex_fare_family_13_port": ["Sex", "Fare", "FamilySize", "Pclass_1", "Pclass_3", "Embarked"],
+    "age_sex_class": ["Age", "Sex", "Pclass_1", "Pclass_2"],
+    "age_sex_class_family": ["Age", "Sex", "Pclass_1", "Pclass_2", "FamilySize"],
+    "age_sex_class_family_fare": ["Age", "Sex", "Pclass_1", "Pclass_2", "FamilySize", "Fare"],
+    "fare_sex": ["Fare", "Sex"],
+    "fare_sex_age": ["Fare", "Sex", "Age"],
+    "fare_sex_family": FARE_FAMILY_SEX,
+    "fare_sex_age_family": [*FARE_FAMILY_SEX, "Age"],
+    "family_class_23": [*FARE_FAMILY_SEX, "Pclass_2", "Pclass_3"],
+    "family_class_13": [*FARE_FAMILY_SEX, *OUTER_CLASSES],
+    "family_class_12": [*FARE_FAMILY_SEX, "Pclass_1", "Pclass_2"],
+    "family_class_13_age": [*FARE_FAMILY_SEX, *OUTER_CLASSES, "Age"],
+    "family_class_13_age_classes": [*FARE_FAMILY_SEX, *OUTER_CLASSES, *AGE_CLASSES],
+    "family_class_13_port": [*FARE_FAMILY_SEX, *OUTER_CLASSES, *PORT],
+    "port_deck": [*FARE_FAMILY_SEX, *OUTER_CLASSES, *PORT, *DECKS],
+    "port_deck_age": [*FARE_FAMILY_SEX, *OUTER_CLASSES, *PORT, *DECKS, "Age"],
+    "port_deck_age_classes": [*FARE_FAMILY_SEX, *OUTER_CLASSES, *PORT, *DECKS, *AGE_CLASSES],
+    "port_deck_ticket": [*FARE_FAMILY_SEX, *OUTER_CLASSES, *PORT, *DECKS, "Ticket_Len"],
 }
 
 
+def subset_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordinal features of the training passengers with name length and 0/1
+    flags for class, port, deck letter (n: no cabin) and age."""
+    tr, _ = frames(spark, data_dir)
+    raw = all_passengers(spark, data_dir).where(F.col("split") == "train").select(
+        "PassengerId", F.length("Name").alias("Name_Len"), F.col("Embarked").alias("port"),
+        F.coalesce(F.substring("Cabin", 1, 1), F.lit("n")).alias("deck"))
+
+    def flag(condition):
+        return F.coalesce(condition, F.lit(False)).cast("double")
+    return tr.join(raw, "PassengerId").withColumns(
+        {f"Pclass_{c}": flag(F.col("Pclass") == c) for c in (1, 2, 3)}
+        | {f"Embarked_{p}": flag(F.col("port") == p) for p in "CS"}
+        | {f"Cabin_Letter_{d}": flag(F.col("deck") == d) for d in "ABCDEFn"}
+        | {"AgeClass_1": flag(F.col("Age") <= 7), "AgeClass_3": flag(F.col("Age") > 16)})
+
+
 def feature_set_comparison(spark: SparkSession, data_dir: str, subsets: dict | None = None,
                            seed: int = 1) -> DataFrame:
     """Per subset: grid search on 3 folds, then 10-fold accuracy of the best."""
     subsets = subsets or FEATURE_SUBSETS
-    tr, _ = frames(spark, data_dir)
-    tr = tr.withColumns({f"Pclass_{c}": (F.col("Pclass") == c).cast("double") for c in (1, 2, 3)})
-    f3, f10 = with_folds(tr, 3).cache(), with_folds(tr, 10).cache()
+    tr = subset_features(spark, data_dir).cache()
+    three, ten = with_folds(tr, 3).cache(), with_folds(tr, 10).cache()
     grid = grid_rows(spark, data_dir)
-    rows = []
-    for name, cols in subsets.items():
-        best = search.best_candidate(search.score_grid(f3, cols, grid, 3, seed=seed))
-        ten = search.score_grid(f10, cols, [best], 10, seed=seed)[0]
-        rows.append((name, sorted(cols), int(best["candidate_id"]), ten["mean_accuracy"], ten["std_accuracy"]))
+
+    def compare(item: tuple[str, list[str]]) -> tuple:
+        name, features = item
+        best = search.best_candidate(search.score_grid(three, features, grid, 3, seed=seed))
+        scored = search.score_grid(ten, features, [best], 10, seed=seed)[0]
+        return name, sorted(features), int(best["candidate_id"]), scored["mean_accuracy"], scored["std_accuracy"]
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_SEARCHES) as pool:
+        rows = list(pool.map(compare, subsets.items()))
     return spark.createDataFrame(rows, "subset string, features array<string>, best_candidate bigint, "
                                        "mean_accuracy double, std_accuracy double")
 
@@ -111,7 +160,6 @@ RANDOM_SPACE = {
     "rf_depth": [3, 5, 10, 20],
     "lr_c": [10.0 ** (4 * i / 9) for i in range(10)],
 }
-RANDOM_COLUMNS = list(RANDOM_SPACE)
 
 
 def draw_combinations(space: dict[str, list], n_draws: int, seed: int) -> list[dict]:
@@ -121,86 +169,54 @@ def draw_combinations(space: dict[str, list], n_draws: int, seed: int) -> list[d
     return [{"draw": d + 1, **dict(zip(space, points[i]))} for d, i in enumerate(picked)]
 
 
-def random_search(spark: SparkSession, data_dir: str, n_draws: int = 100, k: int = 5, seed: int = 1,
-                  parallel: int = search.PARALLEL) -> DataFrame:
+def random_search(spark: SparkSession, data_dir: str, n_draws: int = 100, k: int = 5, seed: int = 1) -> DataFrame:
     """Score ``n_draws`` random settings of the forest + logistic soft vote by
     k-fold stratified accuracy and rank them.
 
-    Fits are shared between draws: one logistic fit per (penalty, fold), and
-    per (features, split, depth, fold) one forest grown in seeded chunks that
-    yields every drawn forest size.  Each fit writes its held-out class-1
-    probabilities as a table in the checkpoint folder; the draws are then
-    scored together by joining those tables, so no probabilities pass through
-    the driver."""
+    Forest sizes, depths and split minima are cuts of one forest per number of
+    features and fold; there is one logistic fit per penalty and fold.  Both
+    give every held-out passenger an array of probabilities, which are joined."""
     draws = draw_combinations(RANDOM_SPACE, n_draws, seed)
-    n_features = len(ORDINAL_FEATURES)
     tr, _ = frames(spark, data_dir)
     folded = with_folds(tr, k).select("PassengerId", "Survived", "fold", *ORDINAL_FEATURES).cache()
-    n_rows = folded.groupBy("fold").count().collect()
-    fold_rows = {r["fold"]: r["count"] for r in n_rows}
-    total = sum(fold_rows.values())
-    base = scratch_path(spark, "random-search")
+    widths = sorted({min(d["rf_features"], len(ORDINAL_FEATURES)) for d in draws})
+    cuts = sorted({(d["rf_trees"], d["rf_min_split"], d["rf_depth"]) for d in draws})
+    penalties = sorted({d["lr_c"] for d in draws})
 
-    settings: dict[tuple, set] = {}
+    sample = labelled_sample(folded, ORDINAL_FEATURES, extra=["fold"], limit=search.SEARCH_ROWS * k // (k - 1))
+    forests = [Forest(max(RANDOM_SPACE["rf_trees"]), TreeSettings(max_features=width, seed=seed),
+                      np.flatnonzero(sample["fold"] != f)) for f in range(k) for width in widths]
+    base = scratch_path(spark, "random-search")
+    grow_forests(spark, sample, ORDINAL_FEATURES, forests).write.parquet(f"{base}/trees")
+    first = F.col("fold") * len(widths)
+    asked = folded.withColumn("forest", F.explode(F.sequence(first, first + len(widths) - 1)))
+    by_forest = score_forests(asked, spark.read.parquet(f"{base}/trees"), ORDINAL_FEATURES, ["Survived"],
+                              [Cut(*c) for c in cuts])
+
+    vectors = assemble(folded, ORDINAL_FEATURES).withColumn("label", F.col("Survived").cast("double")).cache()
+    sizes = {r.fold: r["count"] for r in folded.groupBy("fold").count().collect()}
+
+    def by_logistic(fold: int) -> DataFrame:
+        part, held = vectors.where(F.col("fold") != fold), vectors.where(F.col("fold") == fold)
+        for i, c in enumerate(penalties):
+            model = learners.logistic(sum(sizes.values()) - sizes[fold], c).fit(part)
+            model.setProbabilityCol(f"p{i}").setRawPredictionCol(f"r{i}").setPredictionCol(f"y{i}")
+            held = model.transform(held).withColumn(f"p{i}", learners.class1_probability(f"p{i}")).drop(f"r{i}", f"y{i}")
+        return held.select("PassengerId", "fold", F.array(*(f"p{i}" for i in range(len(penalties)))).alias("logistic"))
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        logistic = reduce(DataFrame.unionByName, pool.map(by_logistic, sorted(sizes)))
+    voted = by_forest.join(logistic, "PassengerId")
+    accuracy = []
     for d in draws:
-        key = (min(d["rf_features"], n_features), learners.min_instances(1, d["rf_min_split"]), d["rf_depth"])
-        settings.setdefault(key, set()).add(d["rf_trees"])
-    c_index = {c: i for i, c in enumerate(sorted({d["lr_c"] for d in draws}))}
-
-    def forest_task(task):
-        (feats, min_inst, depth), f, i = task
-        sizes = sorted(settings[(feats, min_inst, depth)])
-        held = folded.where(F.col("fold") == f)
-        te, cached = search.chunked_forest_probabilities(
-            folded.where(F.col("fold") != f), held, ORDINAL_FEATURES, "gini", min_inst, sizes, depth,
-            seed, max_features=str(feats))
-        pairs = F.array(*[F.struct(F.lit(n).alias("rf_trees"), F.col(f"__prob{j}").alias("p_rf"))
-                          for j, n in enumerate(sizes)])
-        te.select("PassengerId", "fold", "Survived", F.inline(pairs)).withColumns({
-            "rf_used_features": F.lit(feats), "rf_min_inst": F.lit(min_inst), "rf_depth": F.lit(depth)}) \
-            .write.parquet(f"{base}/forest/{i}")
-        cached.unpersist()
-
-    def logistic_task(f):
-        part = search._vec(folded.where(F.col("fold") != f), ORDINAL_FEATURES).cache()
-        held = search._vec(folded.where(F.col("fold") == f), ORDINAL_FEATURES)
-        parts = []
-        for c, ci in c_index.items():
-            model = learners.logistic(total - fold_rows.get(f, 0), c=c).fit(part)
-            parts.append(model.transform(held).select(
-                "PassengerId", "fold", F.lit(ci).alias("c_index"),
-                learners.class1_probability().alias("p_lr")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        out.write.parquet(f"{base}/logistic/{f}")
-        part.unpersist()
-
-    folds = sorted(fold_rows)
-    tasks = [(key, f, i) for i, (key, f) in enumerate((key, f) for key in settings for f in folds)]
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        list(pool.map(logistic_task, folds))
-        list(pool.map(forest_task, tasks))
-    folded.unpersist()
-
-    draw_schema = StructType([StructField("draw", IntegerType()), StructField("rf_trees", IntegerType()),
-                              StructField("rf_features", IntegerType()), StructField("rf_min_split", IntegerType()),
-                              StructField("rf_depth", IntegerType()), StructField("lr_c", DoubleType()),
-                              StructField("rf_used_features", IntegerType()),
-                              StructField("rf_min_inst", IntegerType()), StructField("c_index", IntegerType())])
-    draw_df = spark.createDataFrame(
-        [(d["draw"], d["rf_trees"], d["rf_features"], d["rf_min_split"], d["rf_depth"], float(d["lr_c"]),
-          min(d["rf_features"], n_features), learners.min_instances(1, d["rf_min_split"]), c_index[d["lr_c"]])
-         for d in draws], draw_schema)
-    forest_probs = spark.read.parquet(f"{base}/forest/*")
-    logistic_probs = spark.read.parquet(f"{base}/logistic/*")
-    # The draw table has n_draws rows (100 by default): a bounded broadcast.
-    per_draw = forest_probs.join(F.broadcast(draw_df.drop("rf_features", "rf_min_split", "lr_c")),
-                                 ["rf_used_features", "rf_min_inst", "rf_depth", "rf_trees"]) \
-        .join(logistic_probs, ["PassengerId", "fold", "c_index"])
-    vote = (((F.col("p_rf") + F.col("p_lr")) / 2 > 0.5).cast("int") == F.col("Survived")).cast("double")
-    fold_acc = per_draw.groupBy("draw", "fold").agg(F.avg(vote).alias("accuracy"))
-    mean_acc = fold_acc.groupBy("draw").agg(F.avg("accuracy").alias("mean_accuracy"))
+        place = widths.index(min(d["rf_features"], len(ORDINAL_FEATURES)))
+        forest = F.col("probabilities")[cuts.index((d["rf_trees"], d["rf_min_split"], d["rf_depth"]))]
+        vote = (forest + F.col("logistic")[penalties.index(d["lr_c"])]) / 2 > 0.5
+        accuracy.append(F.avg(F.when(F.col("forest") % len(widths) == place,
+                                     (vote.cast("int") == F.col("Survived")).cast("double"))))
+    folds = voted.groupBy("fold").agg(F.array(*accuracy).alias("accuracy")).collect()
+    means = np.mean([row.accuracy for row in folds], axis=0)
+    rows = [(*d.values(), float(m)) for d, m in zip(draws, means)]
     rank = F.row_number().over(Window.orderBy(F.desc("mean_accuracy"), F.asc("draw")))
-    return draw_df.join(mean_acc, "draw").withColumn("rank", rank.cast("int")) \
-        .select("draw", *RANDOM_COLUMNS, "mean_accuracy", "rank")
+    return spark.createDataFrame(rows, "draw int, rf_trees int, rf_features int, rf_min_split int, rf_depth int, "
+                                       "lr_c double, mean_accuracy double").withColumn("rank", rank.cast("int"))
