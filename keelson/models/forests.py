@@ -117,15 +117,19 @@ def score_forests(rows: DataFrame, trees: DataFrame, features: list[str], keep:
             nodes = _nodes(chunk)
             leaves = nodes.leaves(x)
             last = chunk.first_tree + len(leaves)
-            shares = {}
+            votes, sums = {}, {}
             for j, cut in enumerate(cuts):
                 limits = cut.min_samples_split, cut.max_depth
-                if limits not in shares:
-                    shares[limits] = nodes.values(*limits)[1]
-                if cut.trees is None or cut.trees > chunk.first_tree:
-                    some = leaves if cut.trees is None else leaves[:cut.trees - chunk.first_tree]
-                    total[j] += shares[limits][some].sum(axis=0)
-                    probabilities[:, j] = total[j] / min(cut.trees or last, last)
+                if limits not in votes:
+                    votes[limits] = nodes.values(*limits)[1].astype(np.float32)[leaves]
+                    sums[limits] = votes[limits].sum(axis=0, dtype=float)
+                if cut.trees is None or cut.trees >= last:
+                    total[j] += sums[limits]
+                elif cut.trees > chunk.first_tree:
+                    total[j] += votes[limits][:cut.trees - chunk.first_tree].sum(axis=0, dtype=float)
+                else:
+                    continue
+                probabilities[:, j] = total[j] / min(cut.trees or last, last)
         result["probabilities"] = list(probabilities)
         return result
 
