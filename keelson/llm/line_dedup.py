@@ -7,6 +7,8 @@ them finds each key's documents and its first occurrence.  The outcome is a
 bitmap per document, not text, and documents are filtered by it.
 
 A null or empty text is one empty line.  Empty keys never count as repeats.
+A document is an id, null or not, with its text: a row delivered twice counts
+once, and different texts under one id are judged apart.
 All of it runs as SQL functions inside the JVM.
 """
 
@@ -40,25 +42,32 @@ def _keys(text: Column) -> Column:
     return F.transform(F.transform(F.split(plain, "\n", -1), lambda x: F.btrim(x, F.lit(BLANKS))), key)
 
 
+def _version(text: Column) -> Column:
+    """Tells texts under one id apart."""
+    return F.xxhash64(text)
+
+
 def dropped_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   min_documents: int = MIN_DOCUMENTS, keep_first: bool = False) -> DataFrame:
-    """(doc, dropped): for documents that lose lines, a map from position // 64 to
-    a 64-bit word with a bit set for each dropped line."""
+    """(doc, version, dropped): for documents that lose lines, a map from position
+    // 64 to a 64-bit word with a bit set for each dropped line."""
     checkpoint_dir(documents.sparkSession)
-    lines = (documents.select(F.col(doc_id).alias("doc"), F.posexplode(_keys(F.col(text))).alias("pos", "key"))
+    lines = (documents.select(F.col(doc_id).alias("doc"), _version(F.col(text)).alias("version"),
+                              F.posexplode(_keys(F.col(text))).alias("pos", "key"))
              .where("key IS NOT NULL").checkpoint())
-    ordered = lines.repartitionByRange("key", "doc").sortWithinPartitions("key", "doc", "pos")
-    per_document = ordered.groupBy("key", "doc").agg(F.min("pos").alias("pos"))
+    ordered = lines.repartitionByRange("key", "doc", "version").sortWithinPartitions("key", "doc", "version", "pos")
+    per_document = ordered.groupBy("key", "doc", "version").agg(F.min("pos").alias("pos"))
     common = (per_document.groupBy("key")
-              .agg(F.count("*").alias("documents"), F.min(F.struct("doc", "pos")).alias("first"))
+              .agg(F.count("*").alias("documents"), F.min(F.struct("doc", "version", "pos")).alias("first"))
               .where(F.col("documents") >= min_documents)
               .checkpoint())  # so that both sides of the join are plain shuffles, whose hot keys Spark can split
     lost = lines.join(common, "key")
     if keep_first:
-        lost = lost.where(F.struct("doc", "pos") != F.col("first"))
-    words = (lost.groupBy("doc", F.expr("pos div 64").cast("int").alias("word"))
+        lost = lost.where(~F.struct("doc", "version", "pos").eqNullSafe(F.col("first")))
+    words = (lost.groupBy("doc", "version", F.expr("pos div 64").cast("int").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, pos % 64)")).alias("bits")))
-    return words.groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
+    return words.groupBy("doc", "version").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
 
 
 def keep_bitmap(dropped: Column, n_lines: Column) -> Column:
@@ -71,10 +80,11 @@ def with_keep_bitmaps(documents: DataFrame, doc_id: str = "doc_id", text: str =
                       **options) -> DataFrame:
     """``documents`` with the bitmap column ``target``; null where all lines stay."""
     dropped = dropped_lines(documents, doc_id, text, **options).select(
-        F.col("doc").alias("__doc"), F.col("dropped").alias("__dropped"))
-    joined = documents.join(dropped, F.col(doc_id) == F.col("__doc"), "left")
+        F.col("doc").alias("__doc"), F.col("version").alias("__version"), F.col("dropped").alias("__dropped"))
+    own = F.col(doc_id).eqNullSafe(F.col("__doc")) & (_version(F.col(text)) == F.col("__version"))
+    joined = documents.join(dropped, own, "left")
     keep = F.when(F.col("__dropped").isNotNull(), keep_bitmap(F.col("__dropped"), F.size(_lines(F.col(text)))))
-    return joined.withColumn(target, keep).drop("__doc", "__dropped")
+    return joined.withColumn(target, keep).drop("__doc", "__version", "__dropped")
 
 
 def kept_text(text: Column, keep: Column) -> Column:

@@ -16,6 +16,9 @@ Suffixes are ordered by the hash of their first ``length`` bytes: strings that
 are equal so far stand side by side, as in a suffix array, which decides every
 repeat of that length.  Equality is that of 64-bit hashes.
 
+A row delivered twice is one document and gives one row.  Different texts under
+one id are documents of their own, in the order of a hash.
+
 Matches never cross documents.  The earliest occurrence (smallest document id,
 then position) stays.  Null and short texts keep all their bytes.  Working
 memory is some fifty times the longest text; all else is sorted by Spark.
@@ -33,7 +36,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.text_bytes import BYTE_CODES, mix, powers, BASE, prefix_hashes, span_hashes, text_slices
 from keelson.llm.text_columns import with_text_columns
-from keelson.session import checkpoint_dir
+from keelson.session import checkpoint_dir, stored
 
 LENGTH = 100
 SEED_BYTES = 32
@@ -230,9 +233,22 @@ def _texts(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     return documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("body")).where("doc IS NOT NULL")
 
 
+def _numbered(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``texts`` with one row per document and number, and the ids (doc, id) that
+    the numbers stand for; both unchanged and None where no id repeats."""
+    if texts.groupBy("doc").count().where("count > 1").isEmpty():
+        return texts, None
+    version = F.xxhash64("body").alias("version")
+    numbers = stored(texts.select(F.col("doc").alias("id"), version).distinct()
+                     .repartitionByRange("id", "version").sortWithinPartitions("id", "version")
+                     .withColumn("doc", F.monotonically_increasing_id()), "document-numbers")
+    once = texts.select(F.col("doc").alias("id"), version, "body").dropDuplicates(["id", "version"])
+    return stored(once.join(numbers, ["id", "version"]).select("doc", "body"), "documents"), numbers.select("doc", "id")
+
+
 def find_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  length: int = LENGTH) -> DataFrame:
-    """Ranges (doc, first, last) of starts of strings that also start earlier."""
+    """Ranges (doc, first, last) of starts of strings that also start earlier; no id may repeat."""
     checkpoint_dir(documents.sparkSession)
     texts = _texts(documents, doc_id, text)
     settled = _settled(texts.mapInArrow(_parse(length), FOUND)).checkpoint()
@@ -276,13 +292,16 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     Documents without an id are left out: neither order nor result could name them.
     """
-    repeats = (find_repeats(documents, doc_id, text, length)
+    texts, names = _numbered(_texts(documents, doc_id, text))
+    repeats = (find_repeats(texts, "doc", "body", length)
                .groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
-    texts = _texts(documents, doc_id, text)
+    texts = _texts(texts, "doc", "body")
     cut = with_text_columns(texts.join(repeats, "doc", "left"), ["body", "ranges"],
                             "kept binary, removed array<struct<start:long,end:long>>", _cut(length),
                             drop=["body", "ranges"])
-    return cut.withColumnRenamed("doc", doc_id)
+    if names is None:
+        return cut.withColumnRenamed("doc", doc_id)
+    return names.join(cut, "doc").drop("doc").withColumnRenamed("id", doc_id)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

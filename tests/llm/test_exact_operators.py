@@ -120,3 +120,25 @@ def test_empty_tables(spark):
     assert line_dedup.drop_common_lines(empty).count() == 0
     vectors = spark.createDataFrame([], "id long, v array<bigint>")
     assert exact_search.top_inner_products(vectors, vectors, "id", "v", 5).count() == 0
+
+
+REPEATED = [(1, "menu\nAlpha"), (1, "menu\nAlpha"), (1, "Beta\nmenu"), (None, "menu\nGamma"), (2, "menu"), (2, None)]
+
+
+def test_common_lines_where_ids_repeat_or_lack(spark):
+    rows = spark.createDataFrame(REPEATED, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in line_dedup.drop_common_lines(rows, min_documents=4).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(1, "Alpha"), (1, "Alpha"), (1, "Beta"), (None, "Gamma"), (2, ""), (2, None)], key=str)
+    # a row delivered twice counts once: the menu stands in four documents
+    again = line_dedup.drop_common_lines(rows, min_documents=5).collect()
+    assert sorted(map(tuple, again), key=str) == sorted(REPEATED, key=str)
+
+
+def test_repeated_passages_where_ids_repeat(spark):
+    rnd = random.Random(12)
+    one, two = sentence(rnd, 40), sentence(rnd, 40)
+    rows = [(5, one), (5, one), (5, f"{two} x"), (7, two), (9, one), (9, "short"), (None, one)]
+    cut = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    got = sorted((r.doc_id, bytes(r.kept).decode()) for r in cut.collect())
+    assert got == sorted([(5, one), (5, f"{two} x"), (7, ""), (9, ""), (9, "short")])
