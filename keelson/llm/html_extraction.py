@@ -5,7 +5,7 @@ asides, scripts and elements whose class, id or role names such a part are left
 out; of the latter not articles, nor, on a page without an article, elements that
 hold most of its text.  The first pass classifies the others by link density, length and
 stop-word density; a block inside an ``article`` or ``main`` element counts as
-text unless it is mostly links.  Languages differ in how many stop words they
+text unless it is a mere link that is no heading or paragraph.  Languages differ in how many stop words they
 use, so a page whose paragraphs hold few gets lower bounds, and in a language
 without a list length and link density decide.  Short blocks without a clear sign stay
 undecided.  The second pass gives them the label of their nearest decided
@@ -13,7 +13,8 @@ neighbours: text only if both sides, or the only side, are text.
 
 Character references are decoded, white space in a block becomes one space,
 and blocks are joined by an empty line.  Null, empty and text-free pages give
-an empty text.  Unclosed tags close with the block or element around them.
+an empty text.  Unclosed elements close with the block or element around them,
+unclosed tags before the next tag, so reading takes time in proportion to the page.
 """
 
 from __future__ import annotations
@@ -58,7 +59,9 @@ ama bir bu çok da daha de değil gibi her için ile ise kadar ne olan olarak so
 از است این آن با برای به بود تا در را که می و یا
 """.split())
 
-# Elements whose text is no part of the page's text.
+# Elements whose text is no part of the page's text; captions and labels are, in an article.
+ARTICLE_PARTS = frozenset("figcaption label".split())
+HEADINGS_AND_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote figcaption".split())
 SKIPPED = frozenset("nav footer aside form menu dialog button select option textarea label fieldset legend "
                     "figcaption audio video canvas map".split())
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -72,16 +75,21 @@ _PART = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|no
          r"comments?|commentlist|replies|reply|discussion|disqus|respond|side-?bar|widgets?|menu|nav|navbar|navigation|"
          r"breadcrumbs?|pagination|pager|toolbar|masthead|site-header|page-header|topbar|footer|share|sharing|social|"
          r"related|recommended|newsletter|subscribe|signup|login|search|complementary|contentinfo)")
-FURNITURE = re.compile(rf"(?:{_PLACE}[_-]+)*{_PART}(?:[_-]+(?:{_PLACE}|{_PART}))*", re.I)
-
-_HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|head|math|object)\b(?:[^>\"']|\"[^\"]*"
-                     r"\"|'[^']*')*>.*?(?:</\1\s*>|$)", re.I | re.S)
-_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
+# These tell furniture at either end of a longer name, but for names of a page's state or subject.
+_SIGN = (r"(?:comments?|advert\w*|ads?|sponsor\w*|cookies?|newsletter|breadcrumbs?|pagination)")
+FURNITURE = re.compile(rf"(?:{_PLACE}[_-]+)*{_PART}(?:[_-]+(?:{_PLACE}|{_PART}))*|{_SIGN}[_-][\w-]+|"
+                       rf"(?!(?:has|no|with|without|tag|category|type|format)[_-])[a-z0-9]+[_-]{_SIGN}", re.I)
+
+# Quotes hold a value only after an equals sign; a new tag ends one that was never closed.
+_ATTRIBUTES = r"(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^<>])*+"
+_HIDDEN = re.compile(rf"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|head|object)\b{_ATTRIBUTES}>"
+                     r".*?(?:</\1\s*>|$)", re.I | re.S)
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/<>]*)({_ATTRIBUTES})(?:>|(?=<)|$)|<[!?][^<>]*>?")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 def _is_furniture(tag: str, attributes: str, inside: int) -> bool:
-    if tag in SKIPPED or tag == "header" and not inside:
+    if tag in SKIPPED and not (inside and tag in ARTICLE_PARTS) or tag == "header" and not inside:
         return True
     if tag in ("html", "body", "main", "article") or not attributes:
         return False
@@ -102,6 +110,19 @@ def page_blocks(page: str) -> list[tuple[str, int, bool]]:
         opened.add(largest)
 
 
+def _closed_elements(tags: list[re.Match]) -> set[int]:
+    """The places of start tags that have an end tag of their own."""
+    open_tags: dict[str, list[int]] = {}
+    closed = set()
+    for tag in tags:
+        name = (tag[2] or "").lower()
+        if not tag[1]:
+            open_tags.setdefault(name, []).append(tag.start())
+        elif open_tags.get(name):
+            closed.add(open_tags[name].pop())
+    return closed
+
+
 def _read_blocks(page: str, opened: set[int]) -> tuple[list[tuple[str, int, bool]], dict[int, int]]:
     """The blocks, and the characters in each element left out for its names, by its place.
 
@@ -114,12 +135,17 @@ def _read_blocks(page: str, opened: set[int]) -> tuple[list[tuple[str, int, bool
     links = inside = 0
     skipped, depth = "", 0  # the element being left out, and how many of its name are open
     place = -1  # where it starts, if its names are the reason
+    whole = False  # whether it has an end tag
+    block = ""  # the element that the current block stands in
 
     def close() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((text, len(" ".join(html.unescape("".join(linked)).split())), inside > 0))
+            # a heading or paragraph of an article may be a link as a whole
+            links_count = 0 if inside and block in HEADINGS_AND_PARAGRAPHS else len(
+                " ".join(html.unescape("".join(linked)).split()))
+            blocks.append((text, links_count, inside > 0))
         parts, linked = [], []
 
     def add(text: str) -> None:
@@ -131,7 +157,9 @@ def _read_blocks(page: str, opened: set[int]) -> tuple[list[tuple[str, int, bool
             left_out[place] = left_out.get(place, 0) + len(" ".join(text.split()))
 
     at = 0
-    for tag in _TAG.finditer(page):
+    tags = list(_TAG.finditer(page))
+    closed = _closed_elements(tags)
+    for tag in tags:
         add(page[at:tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
@@ -141,14 +169,15 @@ def _read_blocks(page: str, opened: set[int]) -> tuple[list[tuple[str, int, bool
         if skipped:
             if name == skipped and not tag[3].endswith("/"):
                 depth += -1 if ends else 1
-            if depth and not (name in ("article", "main") and not ends and not inside and skipped != name):
+            reopens = name in ("article", "main") and not ends and not inside and skipped != name and not whole
+            if depth and not reopens:
                 continue
             skipped, depth = "", 0  # closed, or an unclosed element before the article
             if ends:
                 continue
         if name in BLOCKS:
             close()
-            links = 0
+            links, block = 0, "" if ends else name
         elif name == "br":
             add(" ")
         elif name == "a":
@@ -156,7 +185,7 @@ def _read_blocks(page: str, opened: set[int]) -> tuple[list[tuple[str, int, bool
         if name in VOID:
             continue
         if not ends and _is_furniture(name, "" if tag.start() in opened else tag[3], inside):
-            skipped, depth = name, 1
+            skipped, depth, whole = name, 1, tag.start() in closed
             place = -1 if _is_furniture(name, "", inside) else tag.start()
         elif name in ("article", "main"):
             inside = max(0, inside + (-1 if ends else 1))

@@ -1,6 +1,7 @@
 """Near duplicates, tokens, packing, licences, pages, quality and the pipeline's hand-over."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -223,3 +224,27 @@ def test_grades_of_unseen_documents(spark):
     assert len(ids & good) > 0.9 * len(good)
     assert len(ids & {i for i in range(600, 900) if grades[i] < 2}) < 20
     assert quality_classifier.select_documents(frame(spark, texts), ratings.limit(0)).count() >= 0
+
+
+PROSE = "This is a paragraph of the article, and it is long enough to be read as such by the rules of the reader."
+
+
+@pytest.mark.parametrize("markup, text", [
+    ("<h2><a href=/a>Linked title</a></h2><p><a href=/b>Linked paragraph</a></p>", "Linked title\n\nLinked paragraph"),
+    ("<figure><img src=x><figcaption>A caption</figcaption></figure>", "A caption"),
+    ("<p>Let <math><mi>x</mi></math> be <label>named</label>.</p>", "Let x be named."),
+    ("<p title=it's>One.</p><p title='a > b'>Two.</p>", "One.\n\nTwo."),
+    ("<ul><li><a href=/c>More stories</a></li></ul>", ""),
+    ("<div class='user-comments'><p>Nice!</p></div><div class=advertisement-slot><p>Buy</p></div>", ""),
+    ("<section class='category-comments'><p>On letters.</p></section>", "On letters."),
+])
+def test_parts_of_an_article(markup, text):
+    page = f"<html><body><aside><article><p>Teaser {PROSE}</p></article></aside><article><p>{PROSE}</p>{markup}</article>"
+    assert main_text(page) == f"{PROSE}\n\n{text}".strip()
+
+
+@pytest.mark.parametrize("piece", ["<p ", "<p a=\"", "<p a='<b ", "<div class=x", "</p", "<!-", "<aside><p>"])
+def test_broken_markup_takes_linear_time(piece):
+    start = time.perf_counter()
+    main_text(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - start < 10  # about a second; squares of this length take hours
