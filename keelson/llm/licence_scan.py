@@ -13,7 +13,7 @@ passages: from every word pair that a template holds, as many words as the
 template has, across line ends.  Passages give way to lines found by themselves
 and to better passages that they overlap.
 
-Null and empty texts hold no notice; ties go to the first template.  All of it
+Null and empty texts hold no notice; a text delivered twice counts once; ties go to the first template.  All of it
 runs as SQL functions inside the JVM.
 """
 
@@ -30,7 +30,15 @@ from keelson.llm.html_extraction import STOP_WORDS
 
 SIMILARITY = 0.8
 
-# SPDX identifier and wording of common licence notices.
+BSD_CLAUSES = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. ")
+
+# SPDX identifier and wording of common licence notices.  Each licence and version has its own, so that the closest
+# one names it; a licence whose wording holds another one's whole wording stands before that one.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -48,20 +56,44 @@ TEMPLATES = [
                 "General Public License as published by the Free Software Foundation, either version 3 of the "
                 "License, or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the "
+                "License, or (at your option) any later version."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+                 "the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE "
                      "file."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met:"),
+    ("BSD-3-Clause", BSD_CLAUSES + "3. Neither the name of the copyright holder nor the names of its contributors may "
+                     "be used to endorse or promote products derived from this software without specific prior "
+                     "written permission."),
+    ("BSD-2-Clause", BSD_CLAUSES),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
                      "License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
                      "License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International "
+                     "License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                        "International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                        "International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
                 "rights to this work."),
 ]
@@ -133,16 +165,21 @@ def _passages(documents: DataFrame, known: list[tuple[int, str, list[str]]], spa
 
 
 def _without_overlaps(notices: DataFrame) -> DataFrame:
-    """Lines found by themselves (no ``start``), and the best passages that overlap neither them nor each other."""
+    """Lines found by themselves (no ``start``) and passages, without those that a better one overlaps."""
     one = F.struct("score", "place", "start", "end", "line", "last_line", "licence")
-    rows = notices.groupBy("doc", "key").agg(F.collect_list(F.when(F.col("start").isNull(), one)).alias("lines"),
+    rows = notices.groupBy("doc", "key").agg(F.collect_set(F.when(F.col("start").isNull(), one)).alias("lines"),
                                              F.collect_list(F.when(F.col("start").isNotNull(), one)).alias("passages"))
-    free = F.filter("passages", lambda p: ~F.exists("lines", lambda x: (x["line"] == 0) | x["line"].between(
-        p["line"], p["last_line"])))
+
+    def overlap(x: Column, p: Column) -> Column:
+        return (x["line"] == 0) | x["line"].between(p["line"], p["last_line"])
+
+    free = F.filter("passages", lambda p: ~F.exists("lines", lambda x: overlap(x, p) & (x["score"] >= p["score"])))
     best = F.aggregate(F.sort_array(free, asc=False), F.slice("passages", 1, 0), lambda kept, p: F.when(
         F.exists(kept, lambda k: (k["start"] <= p["end"]) & (p["start"] <= k["end"])), kept).otherwise(
         F.concat(kept, F.array(p))))
-    return rows.select("doc", F.inline(F.concat("lines", best)))
+    rows = rows.withColumn("best", best)
+    lines = F.filter("lines", lambda x: ~F.exists("best", lambda p: overlap(x, p)))
+    return rows.select("doc", F.inline(F.concat(lines, "best")))
 
 
 def find_licences(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",

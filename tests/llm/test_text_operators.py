@@ -6,6 +6,7 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from keelson.llm import licence_scan, near_duplicates, quality_classifier
 from keelson.llm.curve_packing import hilbert_key, pack_sequences
@@ -248,3 +249,16 @@ def test_broken_markup_takes_linear_time(piece):
     start = time.perf_counter()
     main_text(piece * (1_000_000 // len(piece)))
     assert time.perf_counter() - start < 10  # about a second; squares of this length take hours
+
+
+def test_every_wording_names_its_own_licence(spark):
+    texts, names = [], []
+    for name, wording in licence_scan.TEMPLATES:
+        wrapped = wording.split()
+        lines = [" ".join(wrapped[i:i + 9]) for i in range(0, len(wrapped), 9)]
+        texts += [wording, "Some words of our own come first.\n" + "\n".join(lines) + "\nThe code follows here."]
+        names += [name, name]
+    rows = frame(spark, texts)
+    found = licence_scan.find_licences(rows.union(rows)).groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.max_by("licence", "score").alias("licence")).collect()
+    assert {r.doc_id: (r.n, r.licence) for r in found} == {i: (1, name) for i, name in enumerate(names)}
