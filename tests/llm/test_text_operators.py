@@ -164,9 +164,9 @@ def test_licence_notices_equal_every_comparison(spark):
         return max((2 * len(held & known) / (len(held) + len(known)) for known, size in zip(templates, sizes)
                     for i in range(len(own) - size + 1) for held in [pairs(" ".join(own[i:i + size]))]), default=0)
 
-    scores = [best(t) if best(t) >= 0.8 else best_passage(t) for t in texts]
+    scores = [max(best(t), best_passage(t)) for t in texts]
     expected = {i: score for i, score in enumerate(scores) if score >= 0.8}
-    found = licence_scan.find_licences(frame(spark, texts)).collect()
+    found = licence_scan.find_licences(frame(spark, texts)).groupBy("doc_id").agg(F.max("score").alias("score")).collect()
     assert {r.doc_id: r.score for r in found} == pytest.approx(expected)
     assert 0 < len(expected) < len(texts)
 
