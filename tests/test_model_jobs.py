@@ -90,8 +90,7 @@ def test_user_functions_match_native(spark, sf_dir):
 def test_approx_knn_agrees_with_exact(spark, sf_dir):
     from keelson.models.neighbors import knn_vote
     tr, te = pfit._neighbour_frame(spark, sf_dir)
-    exact = {r.PassengerId: r.Survived for r in knn_vote(tr, te, ORDINAL_FEATURES, k=10, p=2,
-                                                         grid=("Age", "Fare")).collect()}
+    exact = {r.PassengerId: r.Survived for r in knn_vote(tr, te, ORDINAL_FEATURES, k=10, p=2).collect()}
     approx = {r.PassengerId: r.Survived for r in pfit.approx_knn_classify(spark, sf_dir).collect()}
     assert set(approx) == set(exact)
     assert sum(approx[k] == v for k, v in exact.items()) / len(exact) >= 0.9
