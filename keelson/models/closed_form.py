@@ -61,11 +61,9 @@ def _two_class_output(s0: Column, s1: Column) -> tuple[Column, Column]:
 
 
 def _ridged(cov: np.ndarray, ridge: float) -> np.ndarray:
-    """Covariance plus ``ridge`` times its mean variance on the diagonal
-    (0 keeps the plain estimate); makes collinear features usable."""
-    if ridge <= 0:
-        return cov
-    return cov + ridge * (np.trace(cov) / len(cov)) * np.eye(len(cov))
+    """Covariance plus ``ridge`` on the diagonal (0 keeps the plain estimate);
+    makes collinear features usable."""
+    return cov + ridge * np.eye(len(cov))
 
 
 def lda_scores(train: DataFrame, features: list[str], label: str = "Survived", ridge: float = 0.0):
