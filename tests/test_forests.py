@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.models.forests import Cut, Forest, ForestModel, fold_forests, grow_forests, score_forests
+from keelson.models.forests import Cut, Forest, ForestModel, block_count, fold_forests, grow_forests, score_forests
 from keelson.models.tree_growth import TreeSettings, grow_trees, uniform
 
 FEATURES = ["a", "b", "c"]
@@ -124,3 +124,9 @@ def test_more_classes_and_a_single_class(rows):
     shares = decks.select("deck", model.probabilities(decks).alias("p")).toPandas()
     assert (np.stack(shares.p).argmax(axis=1) == shares.deck).all()
     assert {r.Survived for r in ForestModel.fit(rows.where("Survived = 1"), FEATURES, 5).predict(rows).collect()} == {1}
+
+
+def test_few_copies_of_a_forest_are_sent_out():
+    assert block_count(15_000, 10, 8) * 10 >= 8  # enough tasks for all cores
+    assert block_count(1_500_000, 10, 12) <= 4
+    assert block_count(15_000_000, 10, 12) <= 8
