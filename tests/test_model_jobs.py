@@ -116,3 +116,12 @@ def test_full_table_flags_cabin_letters(spark, sf_dir, monkeypatch):
     columns = pw.features_full(spark, sf_dir.replace("sf0.01", "sf0.001")).columns
     assert len({c.lower() for c in columns}) == len(columns)
     assert any(c.startswith("Cabin_Letter") for c in columns) and any(c.startswith("CabinPrefix") for c in columns)
+
+
+def test_model_tables_are_computed_once(spark, sf_dir):
+    from keelson.models.frame import ordinal_frame
+    from keelson.plans.passenger_workflows import features_basic
+
+    for table in (ordinal_frame, features_basic):
+        plan = table(spark, sf_dir.replace("sf0.01", "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Join" not in plan
