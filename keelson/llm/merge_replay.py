@@ -4,9 +4,9 @@ Encoding word by word searches each word again for its next merge.  Here the
 words of many texts are encoded together: an index from each mergeable pair to
 the places where it stands is worked off in rank order, and a merge touches
 only the pairs beside it.  A word is encoded once, however often it occurs: a
-Python worker keeps the words it has met, up to a bound, so neither the
-vocabulary of the whole corpus nor the texts pass through a shuffle, and a
-lost task is repeated alone.
+Python worker keeps the words it has met, up to a bound beyond which only the
+most used ones stay, so neither the vocabulary of the whole corpus nor the texts
+pass through a shuffle, and a lost task is repeated alone.
 
 Token ids are kept as little-endian unsigned 32-bit integers in one binary
 value per text.  A null or empty text has no tokens.  Texts are handled in
@@ -20,6 +20,7 @@ import base64
 import heapq
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ from keelson.llm.text_columns import with_text_columns
 from keelson.llm.tokenizer import vocabulary_path
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KNOWN_WORDS = 1_000_000  # words that a worker remembers before it starts afresh
+KNOWN_WORDS = 300_000  # words that a worker remembers before it forgets the rare ones
+PIECE_BYTES = 4 << 20  # of texts or tokens handled before their results are passed on
 
 
 class MergeTable:
@@ -47,12 +49,20 @@ class MergeTable:
         single = [bytes([b]) for b in range(256)]
         self.of_byte = np.array([self.ranks[b] for b in single])
         self.of_pair = np.array([[self.ranks.get(a + b, -1) for b in single] for a in single])
-        self.forget()
-
-    def forget(self) -> None:
         self.places: dict[str, int] = {}
         self.ids = np.empty(0, np.uint32)
         self.bounds = np.zeros(1, np.int64)
+        self.uses = np.empty(0, np.int64)
+
+    def forget(self) -> None:
+        """Keep the most used words, less than half of all, and none used only once."""
+        half = len(self.uses) // 2
+        kept = self.uses > max(1, np.partition(self.uses, half)[half])
+        sizes = np.diff(self.bounds)
+        self.places = {word: i for i, word in enumerate(compress(self.places, kept))}
+        self.ids = self.ids[np.repeat(kept, sizes)]
+        self.bounds = np.append(0, np.cumsum(sizes[kept]))
+        self.uses = np.zeros(len(self.places), np.int64)
 
     def replay(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words, one after another, and the bounds of each."""
@@ -120,6 +130,7 @@ class MergeTable:
         self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
         self.ids = np.concatenate([self.ids, ids])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
+        self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, one after another, and the bounds of each."""
@@ -128,6 +139,7 @@ class MergeTable:
         words = [WORDS.findall(text) for text in texts]
         self.learn(set().union(*words))
         place = np.fromiter((self.places[w] for ws in words for w in ws), np.int64)
+        self.uses += np.bincount(place, minlength=len(self.uses))
         sizes = np.diff(self.bounds)[place]
         ends = np.append(0, np.cumsum(sizes))
         ids = self.ids[np.repeat(self.bounds[place] - ends[:-1], sizes) + np.arange(ends[-1])]
@@ -172,13 +184,15 @@ def encode_texts(documents: DataFrame, text: str = "text", vocabulary: str | Non
 
     ``vocabulary`` is the path of a rank file; by default that of the folder
     in TOKENIZER_DIR.  A column named ``token_ids`` is replaced."""
-    return with_text_columns(documents, [text], "token_ids binary", _encoder(vocabulary_path(vocabulary)), drop=[text])
+    return with_text_columns(documents, [text], "token_ids binary", _encoder(vocabulary_path(vocabulary)),
+                             drop=[text], piece_bytes=PIECE_BYTES)
 
 
 def decode_tokens(encoded: DataFrame, token_ids: str = "token_ids", vocabulary: str | None = None) -> DataFrame:
     """``encoded`` with the binary column ``decoded``, the UTF-8 bytes of its
     tokens.  A column named ``decoded`` is replaced."""
-    return with_text_columns(encoded, [token_ids], "decoded binary", _decoder(vocabulary_path(vocabulary)))
+    return with_text_columns(encoded, [token_ids], "decoded binary", _decoder(vocabulary_path(vocabulary)),
+                             piece_bytes=PIECE_BYTES)
 
 
 def round_trip_digests(spark: SparkSession, data_dir: str) -> DataFrame:

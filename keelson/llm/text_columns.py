@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -11,12 +12,15 @@ from pyspark.sql.types import StructField, StructType
 
 
 def with_text_columns(df: DataFrame, inputs: list[str], fields: str,
-                      compute: Callable[..., list[pa.Array]], drop: Iterable[str] = ()) -> DataFrame:
+                      compute: Callable[..., list[pa.Array]], drop: Iterable[str] = (),
+                      piece_bytes: int | None = None) -> DataFrame:
     """``df`` with the columns of the DDL string ``fields`` added.
 
     ``compute`` gets one Arrow array per name in ``inputs`` and returns one
     array per field.  Columns of ``df`` that bear a new column's name (in any
-    case) or stand in ``drop`` are left out of the result.
+    case) or stand in ``drop`` are left out of the result.  With ``piece_bytes``,
+    a larger batch is worked off in pieces of about that size, so that a worker
+    never holds the results of a whole batch.
     """
     added = StructType.fromDDL(fields)
     gone = {f.name.lower() for f in added} | {c.lower() for c in drop}
@@ -28,9 +32,13 @@ def with_text_columns(df: DataFrame, inputs: list[str], fields: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                new = compute(*(batch.column(i) for i in places))
-                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), *new], names)
+            rows = batch.num_rows
+            if piece_bytes:
+                rows = math.ceil(rows / math.ceil((batch.nbytes + 1) / piece_bytes))
+            for first in range(0, batch.num_rows, rows or 1):
+                piece = batch.slice(first, rows)
+                new = compute(*(piece.column(i) for i in places))
+                yield pa.RecordBatch.from_arrays([*(piece.column(i) for i in keep), *new], names)
 
     return df.mapInArrow(run, schema)
 

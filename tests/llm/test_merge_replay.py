@@ -5,11 +5,13 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from keelson.llm import merge_replay
 from keelson.llm.merge_replay import decode_tokens, encode_texts
+from keelson.llm.text_columns import with_text_columns
 from keelson.llm.tokenizer import vocabulary_path
 from tests.llm.corpora import ODD, frame
 
@@ -49,6 +51,23 @@ def test_words_are_forgotten_beyond_the_bound(encoding, monkeypatch):
         assert ids[bounds[1]:].tolist() == encoding.encode_ordinary(text[::-1])
 
 
+def test_frequent_words_outlive_rare_ones(monkeypatch):
+    monkeypatch.setattr(merge_replay, "KNOWN_WORDS", 100)
+    table = merge_replay.MergeTable(vocabulary_path())
+    for i in range(50):
+        table.encode([" often again often again" + "".join(f" x{i}y{j}" for j in range(30))])
+        assert len(table.places) < 200 and {" often", " again"} <= set(table.places)
+    table.forget()
+    assert {" often", " again"} <= set(table.places) and " x0y0" not in table.places
+
+
+def test_large_batches_are_handled_in_pieces(spark):
+    texts = frame(spark, ["word " * 200] * 1000).coalesce(1)
+    sizes = with_text_columns(texts, ["text"], "n int", lambda c: [pa.array([len(c)] * len(c), pa.int32())],
+                              piece_bytes=100_000).collect()
+    assert len(sizes) == 1000 and max(r.n for r in sizes) <= 100
+
+
 def test_merges_follow_rank_where_a_later_token_opens_an_earlier_merge(tmp_path):
     # An invented vocabulary: merging "bc" makes "abc" possible, whose rank is lower.
     pieces = [*(bytes([b]) for b in range(256)), b"abc", b"bc", b"bcd", b"abca", b"cc"]
