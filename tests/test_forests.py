@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.models.forests import Cut, Forest, ForestModel, block_count, fold_forests, grow_forests, score_forests
+from keelson.models.forests import Cut, Forest, ForestModel, block_count, fold_forests, forest_hits, grow_forests, score_forests
 from keelson.models.tree_growth import TreeSettings, grow_trees, uniform
 
 FEATURES = ["a", "b", "c"]
@@ -130,3 +130,16 @@ def test_few_copies_of_a_forest_are_sent_out():
     assert block_count(15_000, 10, 8) * 10 >= 8  # enough tasks for all cores
     assert block_count(1_500_000, 10, 12) <= 4
     assert block_count(15_000_000, 10, 12) <= 8
+
+
+def test_no_row_or_tree_is_shuffled_to_be_scored(spark, rows):
+    sample = rows.toPandas().rename(columns={"Survived": "label"})
+    trees = grow_forests(spark, sample, FEATURES, [Forest(10), Forest(20)]).cache()
+    folded = rows.withColumn("forest", F.col("PassengerId") % 2).withColumn("fold", F.col("forest"))
+    scored = score_forests(folded, trees, FEATURES)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert scored.count() == 600 and scored.rdd.getNumPartitions() >= 4
+    hits = {r.forest: (r.rows, r.hits) for r in forest_hits(folded, trees, FEATURES, 1, [Cut(), Cut(5)])}
+    right = folded.join(scored.select("PassengerId", "probabilities"), "PassengerId") \
+        .where((F.col("probabilities")[0] > 0.5) == (F.col("Survived") == 1)).groupBy("fold").count().collect()
+    assert {f: (n, h[0]) for f, (n, h) in hits.items()} == {r.fold: (300, r["count"]) for r in right}
