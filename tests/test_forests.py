@@ -3,9 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
-from keelson.models.forests import Cut, Forest, ForestModel, block_count, fold_forests, forest_hits, grow_forests, score_forests
+from keelson.models.forests import (
+    FORESTS_AT_ONCE, Cut, Forest, ForestModel, block_count, fold_forests, forest_hits, grow_forests, score_forests,
+)
 from keelson.models.tree_growth import TreeSettings, grow_trees, uniform
 
 FEATURES = ["a", "b", "c"]
@@ -143,3 +146,27 @@ def test_no_row_or_tree_is_shuffled_to_be_scored(spark, rows):
     right = folded.join(scored.select("PassengerId", "probabilities"), "PassengerId") \
         .where((F.col("probabilities")[0] > 0.5) == (F.col("Survived") == 1)).groupBy("fold").count().collect()
     assert {f: (n, h[0]) for f, (n, h) in hits.items()} == {r.fold: (300, r["count"]) for r in right}
+
+
+def test_few_forests_are_out_at_once_and_none_is_left(spark, rows, monkeypatch):
+    sample = rows.toPandas().rename(columns={"Survived": "label"})
+    trees = grow_forests(spark, sample, FEATURES, [Forest(2)] * 12).cache()
+    out, most = set(), []
+    send, destroy = SparkContext.broadcast, Broadcast.destroy
+
+    def sent(context, value):
+        forest = send(context, value)
+        out.add(forest)
+        most.append(len(out))
+        return forest
+
+    def destroyed(forest, blocking=False):
+        destroy(forest, blocking)
+        out.discard(forest)
+
+    monkeypatch.setattr(SparkContext, "broadcast", sent)
+    monkeypatch.setattr(Broadcast, "destroy", destroyed)
+    folded = rows.withColumn("forest", F.col("PassengerId") % 12).withColumn("fold", F.col("forest"))
+    assert sum(r.rows for r in forest_hits(folded, trees, FEATURES, 1, [Cut()])) == 600
+    assert score_forests(folded, trees, FEATURES).count() == 600
+    assert len(most) == 24 and max(most) <= FORESTS_AT_ONCE and not out
