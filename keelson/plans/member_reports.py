@@ -15,8 +15,12 @@ from keelson.sources.manifests import read_table, train_passengers
 
 
 def member_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Member score rows, one per (PassengerId, model)."""
-    return read_table(spark, data_dir, "member_scores").dropDuplicates(["PassengerId", "model"])
+    """Member score rows, one per (PassengerId, model).
+
+    A passenger's scores are brought together first.  Looking for copies in the files'
+    own order would hold every row of a file part in memory and drop almost none."""
+    return read_table(spark, data_dir, "member_scores").repartition("PassengerId") \
+        .dropDuplicates(["PassengerId", "model"])
 
 
 def scored_rows(spark: SparkSession, data_dir: str, passenger_cols: tuple = ()) -> DataFrame:
