@@ -6,6 +6,8 @@ whose label is the truth.  Each (PassengerId, model) counts once.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,14 +15,18 @@ from keelson.operators import metrics, profile
 from keelson.plans.sql import PASSENGERS_CTE
 from keelson.sources.manifests import read_table, train_passengers
 
+ROWS_PER_PART = 500_000
+
 
 def member_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member score rows, one per (PassengerId, model).
 
     A passenger's scores are brought together first.  Looking for copies in the files'
-    own order would hold every row of a file part in memory and drop almost none."""
-    return read_table(spark, data_dir, "member_scores").repartition("PassengerId") \
-        .dropDuplicates(["PassengerId", "model"])
+    own order would hold every row of a file part in memory and drop almost none.
+    The number of parts grows with the rows, so a task's memory doesn't."""
+    rows = read_table(spark, data_dir, "member_scores")
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_PART))
+    return rows.repartition(parts, "PassengerId").dropDuplicates(["PassengerId", "model"])
 
 
 def scored_rows(spark: SparkSession, data_dir: str, passenger_cols: tuple = ()) -> DataFrame:

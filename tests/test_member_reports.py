@@ -1,6 +1,7 @@
 """Member-score reports against their reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from keelson.plans import member_reports as mr
 from tests.oracle import assert_same
@@ -19,6 +20,12 @@ CASES = [
 ]
 
 
+def test_more_scores_make_more_parts(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(mr, "ROWS_PER_PART", 1_000)
+    scores = mr.member_scores(spark, sf_dir)
+    assert scores.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_dir, con, job, sql):
     assert_same(job(spark, data_dir), con, sql)
